@@ -33,8 +33,11 @@ ENGLISH_STOP_WORDS = (
 )
 
 # Unicode white space plus the separators U+001C-U+001F, stripped from both
-# ends of a raw line before it is split on tab.  The class is spelled out so
-# that Java's regex engine and RE2 read it the same way.
+# ends of a raw line before it is split on tab.
+EDGE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
+# The same set as a regular expression class, read alike by Java and RE2.
 _EDGE_SPACE = (r"[\t\n\x0B\f\r\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}"
                r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 STRIP_PATTERN = rf"^{_EDGE_SPACE}+|{_EDGE_SPACE}+\z"
@@ -42,6 +45,13 @@ STRIP_PATTERN = rf"^{_EDGE_SPACE}+|{_EDGE_SPACE}+\z"
 # A mention, or a link with a scheme together with the word glued to its
 # front; the mention alternative wins when both could start at one place.
 MENTION_OR_LINK = r"@[A-Za-z0-9]+|[A-Za-z0-9][A-Za-z0-9_]*://[^ \t\r\n\f\x0B]+"
+# The same matches for Java's backtracking engine in linear time: a link can
+# only start where no letter or digit precedes (any earlier start inside the
+# same run would have matched first), and its word part never gives back
+# characters, since ':' is not among them.  Long runs of letters, such as
+# pasted blobs, are then scanned once instead of once per position.
+MENTION_OR_LINK_LINEAR = (r"@[A-Za-z0-9]+|(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9_]*+"
+                          r"://[^ \t\r\n\f\x0B]+")
 # A kept term: three or more ASCII letters or digits.
 TERM = r"[A-Za-z0-9]{3,}"
 DISALLOWED_CHAR = r"[^A-Za-z0-9 \t]"
@@ -50,12 +60,12 @@ EDGE_BLANKS = r"^[ \t]+|[ \t]+\z"
 
 def strip_line(col: Column) -> Column:
     """Remove Unicode white space and U+001C-U+001F from both ends."""
-    return F.regexp_replace(col, STRIP_PATTERN, "")
+    return F.trim(col, F.lit(EDGE_CHARS))
 
 
 def remove_links(col: Column) -> Column:
     """Replace mentions and scheme links by one space each."""
-    return F.regexp_replace(col, MENTION_OR_LINK, " ")
+    return F.regexp_replace(col, MENTION_OR_LINK_LINEAR, " ")
 
 
 def clean_text(col: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from relevo.operators.posts import build_posts
+from relevo.operators.sizing import spread
 from relevo.sources.lines import parse_records, scan_collections
 from relevo.sources.tables import read_table
 
@@ -14,7 +15,8 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tweet_lines")
+    """Raw lines, spread over the cluster when they come in a few large splits."""
+    return spread(read_table(spark, data_dir, "tweet_lines"))
 
 
 def scanned(spark: SparkSession, data_dir: str) -> DataFrame:
