@@ -1,5 +1,6 @@
 """Compare a Spark result with DuckDB SQL over the same parquet tables."""
 
+import datetime
 import math
 import os
 
@@ -30,8 +31,12 @@ def _norm(value):
         return "\x1f".join("\x00" if v is None else str(v) for v in value)
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
         return _norm(value.tolist())
-    if isinstance(value, pd.Timestamp):
-        return value.tz_localize(None) if value.tzinfo else value
+    if isinstance(value, datetime.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return value.isoformat()
+    if isinstance(value, bool):
+        return value
     return value
 
 
