@@ -28,7 +28,7 @@ def test_matches_sql(spark, request, folder, query, sql):
 
 
 def _hist(spark, values):
-    df = spark.createDataFrame([("c", v) for v in values], "collection_id string, probability double")
+    df = spark.createDataFrame([("c", float(v)) for v in values], "collection_id string, probability double")
     return [r["count"] for r in S.equal_bins(df, ["collection_id"]).orderBy("bin").collect()]
 
 
