@@ -1,0 +1,228 @@
+"""Many logistic regressions at once, as DataFrame aggregations.
+
+Cross-validating one TF-IDF logistic regression per collection over a grid of
+hash widths and regularisation strengths means dozens of small fits per
+collection.  Fitted one by one, each of those is a chain of tiny Spark jobs.
+Here every fit of every collection advances together: a model is keyed by
+``(collection_id, width, fold_out, reg)`` and one optimisation step for all of
+them is one join and two grouped aggregations over the training rows.
+
+A *feature space* ``(collection_id, width, fold_out)`` is the set of training
+rows of a collection outside one fold (``fold_out = -1`` keeps every row),
+hashed at one width.  Inverse document frequencies and standard deviations are
+fitted per feature space, exactly as a pipeline refitted inside each fold
+would; the ``reg`` values share the feature space.
+
+Objective, per model (standardised features z = x / std, intercept unpenalised):
+
+    (1 / W) * sum_i w_i * log(1 + exp(-y_i (b + z_i . beta)))
+        + reg * ((1 - a) / 2 * |beta|^2 + a * |beta|_1)
+
+Each iteration minimises a separable quadratic upper bound of the loss around
+the current point (curvature 1/4 times a Gershgorin bound of Z'Z / W), plus the
+exact elastic-net penalty, which has a closed-form solution per coordinate.
+The bound makes every step a descent step; the loop runs at most ``max_iter``
+times.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from relevo.session import checkpoint_root
+
+_VECTOR_JSON = T.StructType([
+    T.StructField("type", T.ByteType()),
+    T.StructField("size", T.IntegerType()),
+    T.StructField("indices", T.ArrayType(T.IntegerType())),
+    T.StructField("values", T.ArrayType(T.DoubleType())),
+])
+
+FS = ["collection_id", "width", "fold_out"]
+
+
+def hashed_terms(rows: DataFrame, width: int, tokens: str = "words") -> DataFrame:
+    """Hashed term counts of ``tokens`` as (index, count) entries, one row per entry.
+
+    Uses MLlib's HashingTF (MurmurHash3 of the UTF-8 term, seed 42, non-negative
+    remainder by ``width``); the sparse vector is unpacked JVM-side through its
+    JSON form.
+    """
+    tf = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=width)
+    vec = F.from_json(F.to_json(F.struct(F.col("_tf").alias("v"))),
+                      T.StructType([T.StructField("v", _VECTOR_JSON)]))
+    keep = [c for c in rows.columns if c != tokens]
+    unpacked = tf.transform(rows).select(*keep, vec.getField("v").alias("_v"))
+    return unpacked.select(*keep, F.lit(width).alias("width"),
+                           F.explode(F.arrays_zip(F.col("_v.indices").alias("j"),
+                                                  F.col("_v.values").alias("tf"))).alias("e")
+                           ).select(*keep, "width", "e.j", "e.tf")
+
+
+def hashed_vectors(rows: DataFrame, width: int, tokens: str = "words") -> DataFrame:
+    """Hashed term counts as sorted index and value arrays, one row per input row."""
+    tf = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=width)
+    vec = F.from_json(F.to_json(F.struct(F.col("_tf").alias("v"))),
+                      T.StructType([T.StructField("v", _VECTOR_JSON)]))
+    keep = [c for c in rows.columns]
+    unpacked = tf.transform(rows).select(*keep, vec.getField("v").alias("_v"))
+    return unpacked.select(*keep, F.col("_v.indices").alias("indices"),
+                           F.col("_v.values").alias("values"))
+
+
+@dataclass
+class FeatureSpaces:
+    """Fitted per feature space: IDF and std per index, training entries, bounds."""
+    members: DataFrame   # FS + rk, label, w
+    sizes: DataFrame     # FS + W (sum of weights), positives
+    stats: DataFrame     # FS + j, idf, std
+    entries: DataFrame   # FS + rk, j, z (training rows, standardised)
+    curvature: DataFrame  # FS + j, d (bound of the loss curvature per coordinate)
+    intercept_curvature: DataFrame  # FS + d0
+
+
+def _checkpoint(df: DataFrame) -> DataFrame:
+    return df.checkpoint()
+
+
+def collapse_rows(training: DataFrame, tokens: str = "words") -> DataFrame:
+    """Identical training rows become one weighted row keyed by ``rk``."""
+    rk = F.xxhash64("collection_id", "id", F.array_join(tokens, "\u0001"), "label", "fold")
+    return (training.select("collection_id", "id", tokens, "label", "fold")
+            .groupBy("collection_id", "id", tokens, "label", "fold")
+            .agg(F.count(F.lit(1)).cast("double").alias("w"))
+            .withColumn("rk", rk))
+
+
+def hash_rows(rows: DataFrame, widths, tokens: str = "words") -> DataFrame:
+    """(collection_id, rk, width, j, tf) for every collapsed row at every width."""
+    hashed = None
+    for width in widths:
+        part = hashed_terms(rows.select("collection_id", "rk", tokens), int(width), tokens)
+        hashed = part if hashed is None else hashed.unionByName(part)
+    return _checkpoint(hashed.withColumn("width", F.col("width").cast("int")))
+
+
+def fit_feature_spaces(rows: DataFrame, hashed: DataFrame, widths, folds: int,
+                       with_folds: bool = True) -> FeatureSpaces:
+    """IDF, standard deviations and standardised entries of every feature space."""
+    checkpoint_root(rows.sparkSession)
+    fold_outs = [-1] + (list(range(folds)) if with_folds else [])
+    members = (rows.select("collection_id", "rk", "label", "w", "fold",
+                           F.explode(F.array(*[F.lit(f) for f in fold_outs])).alias("fold_out"))
+               .where(F.col("fold") != F.col("fold_out"))
+               .select("collection_id", "fold_out", "rk", "label", "w",
+                       F.explode(F.array(*[F.lit(int(w)) for w in widths])).alias("width"))
+               .select(*FS, "rk", "label", "w"))
+    members = _checkpoint(members)
+    # One row per feature space: catalog entries x widths x folds, small enough to broadcast.
+    sizes = _checkpoint(members.groupBy(*FS).agg(
+        F.sum("w").alias("W"), F.sum(F.col("w") * F.col("label")).alias("positives")))
+    joined = hashed.join(members, ["collection_id", "width", "rk"])
+    doc_freq = joined.groupBy(*FS, "j").agg(F.sum("w").alias("df"))
+    idf = (doc_freq.join(F.broadcast(sizes), FS)
+           .select(*FS, "j", F.log((F.col("W") + 1) / (F.col("df") + 1)).alias("idf")))
+    weighted = joined.join(idf, [*FS, "j"]).withColumn("x", F.col("tf") * F.col("idf"))
+    moments = weighted.groupBy(*FS, "j").agg(
+        F.sum(F.col("w") * F.col("x")).alias("s1"),
+        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("s2"))
+    var = ((F.col("s2") - F.col("s1") * F.col("s1") / F.col("W")) / (F.col("W") - 1))
+    stats = (moments.join(F.broadcast(sizes), FS).join(idf, [*FS, "j"])
+             .select(*FS, "j", "idf",
+                     F.when(F.col("W") > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
+                     .otherwise(F.lit(0.0)).alias("std"))
+             .where(F.col("std") > 0))
+    stats = _checkpoint(stats)
+    entries = (joined.join(stats, [*FS, "j"])
+               .select(*FS, "rk", "j", (F.col("tf") * F.col("idf") / F.col("std")).alias("z")))
+    entries = _checkpoint(entries)
+    nnz = entries.groupBy(*FS, "rk").agg(F.count(F.lit(1)).alias("nnz"))
+    with_nnz = (members.join(nnz, [*FS, "rk"], "left")
+                .select(*FS, "rk", "w", (F.coalesce("nnz", F.lit(0)) + 1).alias("span")))
+    intercept_curvature = (with_nnz.groupBy(*FS).agg(F.sum(F.col("w") * F.col("span")).alias("s"))
+                           .join(F.broadcast(sizes), FS)
+                           .select(*FS, (0.25 * F.col("s") / F.col("W")).alias("d0")))
+    curvature = (entries.join(with_nnz, [*FS, "rk"])
+                 .groupBy(*FS, "j").agg(F.sum(F.col("w") * F.col("z") * F.col("z")
+                                              * F.col("span")).alias("s"))
+                 .join(F.broadcast(sizes), FS)
+                 .select(*FS, "j", (0.25 * F.col("s") / F.col("W")).alias("d")))
+    return FeatureSpaces(members, sizes, stats, entries, _checkpoint(curvature),
+                         _checkpoint(intercept_curvature))
+
+
+@dataclass
+class LinearModels:
+    """Fitted coefficients of every model, keyed by FS + reg."""
+    intercepts: DataFrame  # FS + reg, b
+    weights: DataFrame     # FS + reg, j, beta (nonzero only)
+    stats: DataFrame       # FS + j, idf, std
+    iterations: int
+
+
+def margins(entries: DataFrame, members: DataFrame, intercepts: DataFrame,
+            weights: DataFrame) -> DataFrame:
+    """b + z . beta for every (model, row)."""
+    dots = (entries.join(weights, [*FS, "j"])
+            .groupBy(*FS, "reg", "rk").agg(F.sum(F.col("z") * F.col("beta")).alias("dot")))
+    base = members.join(intercepts, FS)
+    return (base.join(dots, [*FS, "reg", "rk"], "left")
+            .select(*FS, "reg", "rk", "label", "w",
+                    (F.col("b") + F.coalesce("dot", F.lit(0.0))).alias("margin")))
+
+
+def train_logistic(spaces: FeatureSpaces, regs, elastic_net: float = 0.8,
+                   max_iter: int = 10) -> LinearModels:
+    """Fit one elastic-net logistic regression per (feature space, reg)."""
+    spark = spaces.sizes.sparkSession
+    prior = F.log(F.col("positives") / (F.col("W") - F.col("positives")))
+    intercepts = _checkpoint(spaces.sizes.select(
+        *FS, "positives", "W", F.explode(F.array(*[F.lit(float(r)) for r in regs])).alias("reg")
+    ).select(
+        *FS, "reg", F.when((F.col("positives") > 0) & (F.col("positives") < F.col("W")), prior)
+        .otherwise(F.lit(0.0)).alias("b")))
+    weights = _checkpoint(spark.createDataFrame(
+        [], "collection_id string, width int, fold_out int, reg double, j int, beta double"))
+    l1 = F.col("reg") * elastic_net
+    l2 = F.col("reg") * (1.0 - elastic_net)
+    for _ in range(max_iter):
+        m = margins(spaces.entries, spaces.members, intercepts, weights)
+        resid = m.select(*FS, "reg", "rk",
+                         (F.col("w") * (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
+                                        - F.col("w") * F.col("label"))).alias("r")).persist()
+        grad_b = (resid.groupBy(*FS, "reg").agg(F.sum("r").alias("gs"))
+                  .join(F.broadcast(spaces.sizes), FS)
+                  .select(*FS, "reg", (F.col("gs") / F.col("W")).alias("gb")))
+        grad = (spaces.entries.join(resid, [*FS, "rk"])
+                .groupBy(*FS, "reg", "j").agg(F.sum(F.col("r") * F.col("z")).alias("gs"))
+                .join(F.broadcast(spaces.sizes), FS)
+                .select(*FS, "reg", "j", (F.col("gs") / F.col("W")).alias("g")))
+        step = (grad.join(spaces.curvature, [*FS, "j"])
+                .join(weights, [*FS, "reg", "j"], "left")
+                .select(*FS, "reg", "j", "g", "d", F.coalesce("beta", F.lit(0.0)).alias("beta0")))
+        u = F.col("d") * F.col("beta0") - F.col("g")
+        shrunk = F.signum(u) * F.greatest(F.abs(u) - l1, F.lit(0.0)) / (F.col("d") + l2)
+        new_weights = _checkpoint(step.select(*FS, "reg", "j", shrunk.alias("beta"))
+                                  .where(F.col("beta") != 0))
+        new_intercepts = _checkpoint(
+            intercepts.join(grad_b, [*FS, "reg"]).join(F.broadcast(spaces.intercept_curvature), FS)
+            .select(*FS, "reg", (F.col("b") - F.col("gb") / F.col("d0")).alias("b")))
+        resid.unpersist()
+        weights, intercepts = new_weights, new_intercepts
+    return LinearModels(intercepts, weights, spaces.stats, max_iter)
+
+
+def standardised_entries(rows: DataFrame, stats: DataFrame, width_col: str = "width",
+                         key_cols=("rk",)) -> DataFrame:
+    """Entries z = tf * idf / std of rows already hashed to (j, tf), for given stats."""
+    return (rows.join(stats, [*FS, "j"])
+            .select(*FS, *key_cols, "j", (F.col("tf") * F.col("idf") / F.col("std")).alias("z")))
+
+
+def probability(margin):
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relevo.functions.text import strip_line, uniform_hash
+from relevo.operators.metrics import exact_auc as exact_auc_by
 from relevo.operators.ranking import top_k
 from relevo.operators.scores import fixed_bin
 
@@ -118,24 +119,8 @@ def calibration(joined: DataFrame) -> DataFrame:
 
 
 def exact_auc(joined: DataFrame) -> DataFrame:
-    """Area under the ROC curve per collection, ties counting one half.
-
-    Scores are first collapsed to distinct values with their class counts (a
-    partial aggregation), then a running count of negatives below each value
-    gives every positive's wins without forming pairs.
-    """
-    by_value = joined.groupBy("collection_id", "probability").agg(
-        F.count_if(F.col("verdict")).alias("pos"), F.count_if(~F.col("verdict")).alias("neg"))
-    below = Window.partitionBy("collection_id").orderBy("probability").rowsBetween(
-        Window.unboundedPreceding, -1)
-    wins = by_value.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    agg = wins.groupBy("collection_id").agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("u"))
-    return (agg.where((F.col("positives") > 0) & (F.col("negatives") > 0))
-            .select("collection_id", F.col("positives").cast("bigint").alias("positives"),
-                    F.col("negatives").cast("bigint").alias("negatives"),
-                    (F.col("u") / (F.col("positives") * F.col("negatives"))).alias("auc")))
+    """Area under the ROC curve of probabilities against verdicts, per collection."""
+    return exact_auc_by(joined, ["collection_id"], "probability", F.col("verdict"))
 
 
 def prediction_sample(latest: DataFrame, settled_ids: DataFrame, n: int = 20,
