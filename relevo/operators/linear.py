@@ -176,25 +176,48 @@ def margins(entries: DataFrame, members: DataFrame, intercepts: DataFrame,
                     (F.col("b") + F.coalesce("dot", F.lit(0.0))).alias("margin")))
 
 
-def train_logistic(spaces: FeatureSpaces, regs, elastic_net: float = 0.8,
-                   max_iter: int = 10) -> LinearModels:
-    """Fit one elastic-net logistic regression per (feature space, reg)."""
+def _residual(loss: str):
+    """w * d loss / d margin for labels in {0, 1}."""
+    if loss == "logistic":
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
+        return F.col("w") * (p - F.col("label"))
+    if loss == "smooth_hinge":
+        sign = F.col("label") * 2.0 - 1.0
+        slack = F.least(F.greatest(F.lit(1.0) - sign * F.col("margin"), F.lit(0.0)), F.lit(1.0))
+        return -F.col("w") * sign * slack
+    raise ValueError(loss)
+
+
+# Largest second derivative of each loss in the margin.
+CURVATURE = {"logistic": 1.0, "smooth_hinge": 4.0}
+
+
+def train_linear(spaces: FeatureSpaces, regs, elastic_net: float = 0.8, max_iter: int = 10,
+                 loss: str = "logistic") -> LinearModels:
+    """Fit one penalised linear model per (feature space, reg).
+
+    ``logistic`` is logistic regression; ``smooth_hinge`` is a linear support
+    vector machine whose hinge is smoothed quadratically over the last unit of
+    margin, which keeps every step a closed-form descent step.
+    """
     spark = spaces.sizes.sparkSession
-    prior = F.log(F.col("positives") / (F.col("W") - F.col("positives")))
+    scale = CURVATURE[loss]
+    if loss == "logistic":
+        prior = F.log(F.col("positives") / (F.col("W") - F.col("positives")))
+        start = (F.when((F.col("positives") > 0) & (F.col("positives") < F.col("W")), prior)
+                 .otherwise(F.lit(0.0)))
+    else:
+        start = F.lit(0.0)
     intercepts = _checkpoint(spaces.sizes.select(
         *FS, "positives", "W", F.explode(F.array(*[F.lit(float(r)) for r in regs])).alias("reg")
-    ).select(
-        *FS, "reg", F.when((F.col("positives") > 0) & (F.col("positives") < F.col("W")), prior)
-        .otherwise(F.lit(0.0)).alias("b")))
+    ).select(*FS, "reg", start.alias("b")))
     weights = _checkpoint(spark.createDataFrame(
         [], "collection_id string, width int, fold_out int, reg double, j int, beta double"))
     l1 = F.col("reg") * elastic_net
     l2 = F.col("reg") * (1.0 - elastic_net)
     for _ in range(max_iter):
         m = margins(spaces.entries, spaces.members, intercepts, weights)
-        resid = m.select(*FS, "reg", "rk",
-                         (F.col("w") * (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
-                                        - F.col("w") * F.col("label"))).alias("r")).persist()
+        resid = m.select(*FS, "reg", "rk", _residual(loss).alias("r")).persist()
         grad_b = (resid.groupBy(*FS, "reg").agg(F.sum("r").alias("gs"))
                   .join(F.broadcast(spaces.sizes), FS)
                   .select(*FS, "reg", (F.col("gs") / F.col("W")).alias("gb")))
@@ -204,19 +227,26 @@ def train_logistic(spaces: FeatureSpaces, regs, elastic_net: float = 0.8,
                 .select(*FS, "reg", "j", (F.col("gs") / F.col("W")).alias("g")))
         step = (grad.join(spaces.curvature, [*FS, "j"])
                 .join(weights, [*FS, "reg", "j"], "left")
-                .select(*FS, "reg", "j", "g", "d", F.coalesce("beta", F.lit(0.0)).alias("beta0")))
+                .select(*FS, "reg", "j", "g", (F.col("d") * scale).alias("d"),
+                        F.coalesce("beta", F.lit(0.0)).alias("beta0")))
         u = F.col("d") * F.col("beta0") - F.col("g")
         shrunk = F.signum(u) * F.greatest(F.abs(u) - l1, F.lit(0.0)) / (F.col("d") + l2)
         new_weights = _checkpoint(step.select(*FS, "reg", "j", shrunk.alias("beta"))
                                   .where(F.col("beta") != 0))
         new_intercepts = _checkpoint(
             intercepts.join(grad_b, [*FS, "reg"]).join(F.broadcast(spaces.intercept_curvature), FS)
-            .select(*FS, "reg", (F.col("b") - F.col("gb") / F.col("d0")).alias("b")))
+            .select(*FS, "reg", (F.col("b") - F.col("gb") / (F.col("d0") * scale)).alias("b")))
         resid.unpersist()
         weights, intercepts = new_weights, new_intercepts
     return LinearModels(intercepts, weights, spaces.stats, max_iter)
 
 
+def train_logistic(spaces: FeatureSpaces, regs, elastic_net: float = 0.8,
+                   max_iter: int = 10) -> LinearModels:
+    """Fit one elastic-net logistic regression per (feature space, reg)."""
+    return train_linear(spaces, regs, elastic_net, max_iter, "logistic")
+
+
 def standardised_entries(rows: DataFrame, stats: DataFrame, width_col: str = "width",
                          key_cols=("rk",)) -> DataFrame:
     """Entries z = tf * idf / std of rows already hashed to (j, tf), for given stats."""

@@ -52,21 +52,39 @@ def weighted_auc(scored: DataFrame, group_cols: list[str]) -> DataFrame:
     return exact_auc(scored, group_cols, "margin", weight=F.col("w"))
 
 
-def tune(training: DataFrame, widths=WIDTHS, regs=REG_PARAMS, folds: int = NUM_FOLDS,
-         max_iter: int = MAX_ITER, tokens: str = "words") -> RelevanceModels:
-    """Cross-validate the grid for every collection of ``training`` and refit the best point."""
+@dataclass
+class CrossValidation:
+    """Folded, collapsed training rows, their hashed terms and fitted feature spaces."""
+    rows: DataFrame
+    hashed: DataFrame
+    spaces: LN.FeatureSpaces
+
+
+def prepare(training: DataFrame, widths=WIDTHS, folds: int = NUM_FOLDS,
+            tokens: str = "words") -> CrossValidation:
     rows = LN.collapse_rows(assign_folds(training), tokens).checkpoint()
     hashed = LN.hash_rows(rows, widths, tokens)
-    spaces = LN.fit_feature_spaces(rows, hashed, widths, folds)
-    models = LN.train_logistic(spaces, regs, ELASTIC_NET, max_iter)
+    return CrossValidation(rows, hashed, LN.fit_feature_spaces(rows, hashed, widths, folds))
+
 
+def cross_validated_auc(cv: CrossValidation, models: LN.LinearModels) -> DataFrame:
+    """Mean validation AUC over the folds of every (collection, width, reg)."""
     folded = models.intercepts.where(F.col("fold_out") >= 0)
     fold_models = LN.LinearModels(folded, models.weights, models.stats, models.iterations)
-    margins = _validation_margins(rows, hashed, fold_models)
+    margins = _validation_margins(cv.rows, cv.hashed, fold_models)
     # AUC depends only on the order of scores, so margins stand in for probabilities.
     fold_auc = weighted_auc(margins, [*FS, "reg"])
-    mean_auc = (fold_auc.groupBy("collection_id", "width", "reg")
-                .agg(F.avg("auc").alias("mean_auc")))
+    return (fold_auc.groupBy("collection_id", "width", "reg")
+            .agg(F.avg("auc").alias("mean_auc")))
+
+
+def tune(training: DataFrame, widths=WIDTHS, regs=REG_PARAMS, folds: int = NUM_FOLDS,
+         max_iter: int = MAX_ITER, tokens: str = "words",
+         cv: CrossValidation | None = None) -> RelevanceModels:
+    """Cross-validate the grid for every collection of ``training`` and refit the best point."""
+    cv = cv or prepare(training, widths, folds, tokens)
+    models = LN.train_logistic(cv.spaces, regs, ELASTIC_NET, max_iter)
+    mean_auc = cross_validated_auc(cv, models)
     order = {(int(w), float(r)): i for i, (w, r) in
              enumerate((w, r) for w in widths for r in regs)}
     index = F.create_map(*[x for (w, r), i in order.items()
@@ -143,3 +161,75 @@ def score(models: RelevanceModels, docs: DataFrame, tokens: str = "words",
     return (docs.join(probs, ["collection_id", tokens])
             .select("collection_id", key, (F.col("probability") > 0.5).cast("double")
                     .alias("prediction"), "probability"))
+
+
+def naive_bayes_auc(cv: CrossValidation, smoothing: float = 1.0) -> DataFrame:
+    """Mean validation AUC of multinomial naive Bayes on TF-IDF features, per width.
+
+    The class score difference is a linear function of the features, so it is
+    computed as one more set of coefficients per feature space.
+    """
+    members = cv.spaces.members
+    joined = cv.hashed.join(members, ["collection_id", "width", "rk"])
+    sizes = cv.spaces.sizes
+    idf = (joined.groupBy(*FS, "j").agg(F.sum("w").alias("df"))
+           .join(F.broadcast(sizes), FS)
+           .select(*FS, "j", F.log((F.col("W") + 1) / (F.col("df") + 1)).alias("idf")))
+    x = joined.join(idf, [*FS, "j"]).withColumn("x", F.col("tf") * F.col("idf"))
+    sums = (x.groupBy(*FS, "j").agg(
+        F.sum(F.when(F.col("label") == 1.0, F.col("w") * F.col("x")).otherwise(0.0)).alias("s1"),
+        F.sum(F.when(F.col("label") == 0.0, F.col("w") * F.col("x")).otherwise(0.0)).alias("s0")))
+    totals = sums.groupBy(*FS).agg(F.sum("s1").alias("t1"), F.sum("s0").alias("t0"))
+    priors = (members.groupBy(*FS).agg(
+        F.sum(F.when(F.col("label") == 1.0, F.col("w")).otherwise(0.0)).alias("w1"),
+        F.sum(F.when(F.col("label") == 0.0, F.col("w")).otherwise(0.0)).alias("w0")))
+    width = F.col("width").cast("double")
+    base = (totals.join(priors, FS).join(F.broadcast(sizes), FS).select(
+        *FS, (F.log(F.col("t0") + smoothing * width) - F.log(F.col("t1") + smoothing * width))
+        .alias("base"),
+        (F.log(F.col("w1") + smoothing) - F.log(F.col("w0") + smoothing)).alias("prior"),
+        F.log(F.col("W") + 1).alias("unseen_idf"))).checkpoint()
+    coef = sums.select(*FS, "j", (F.log(F.col("s1") + smoothing) - F.log(F.col("s0") + smoothing))
+                       .alias("d")).checkpoint()
+    held = cv.rows.select("collection_id", "rk", "label", "w", F.col("fold").alias("fold_out"))
+    entries = (cv.hashed.join(held.select("collection_id", "rk", "fold_out"), ["collection_id", "rk"])
+               .join(F.broadcast(base), FS)
+               .join(idf, [*FS, "j"], "left")
+               .join(coef, [*FS, "j"], "left"))
+    contribution = (F.col("tf") * F.coalesce("idf", "unseen_idf")
+                    * (F.coalesce("d", F.lit(0.0)) + F.col("base")))
+    dots = entries.groupBy(*FS, "rk").agg(F.sum(contribution).alias("dot"))
+    margins = (held.join(base, ["collection_id", "fold_out"])
+               .join(dots, [*FS, "rk"], "left")
+               .select(*FS, "rk", "label", "w",
+                       (F.col("prior") + F.coalesce("dot", F.lit(0.0))).alias("margin")))
+    fold_auc = weighted_auc(margins, FS)
+    return fold_auc.groupBy("collection_id", "width").agg(F.avg("auc").alias("mean_auc"))
+
+
+def _best(mean_auc: DataFrame, settings, family: str) -> DataFrame:
+    best = Window.partitionBy("collection_id").orderBy(F.desc("mean_auc"), "width", F.desc("reg"))
+    return (mean_auc.withColumn("_n", F.row_number().over(best)).where("_n = 1")
+            .select("collection_id", F.lit(family).alias("family"),
+                    settings.alias("best_settings"), "mean_auc"))
+
+
+def compare_families(training: DataFrame, widths=WIDTHS, regs=REG_PARAMS,
+                     folds: int = NUM_FOLDS, max_iter: int = MAX_ITER,
+                     logistic: RelevanceModels | None = None) -> DataFrame:
+    """Best mean AUC of logistic regression, naive Bayes and a linear SVM on the same folds."""
+    cv = prepare(training, widths, folds)
+    lr_grid = logistic.grid if logistic is not None else tune(training, widths, regs, folds,
+                                                               max_iter, cv=cv).grid
+    lr = lr_grid.select("collection_id", F.col("num_features").alias("width"),
+                        F.col("reg_param").alias("reg"), "mean_auc")
+    svm_models = LN.train_linear(cv.spaces, regs, 0.0, max_iter, "smooth_hinge")
+    svm = cross_validated_auc(cv, svm_models)
+    nb = naive_bayes_auc(cv).withColumn("reg", F.lit(1.0))
+    reg_text = F.concat(F.lit("num_features="), F.col("width").cast("string"),
+                        F.lit(", reg_param="), F.col("reg").cast("string"))
+    nb_text = F.concat(F.lit("num_features="), F.col("width").cast("string"),
+                       F.lit(", smoothing=1.0"))
+    return (_best(lr, reg_text, "logistic")
+            .unionByName(_best(nb, nb_text, "naive_bayes"))
+            .unionByName(_best(svm, reg_text, "linear_svm")))

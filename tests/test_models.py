@@ -115,3 +115,15 @@ def test_held_out_auc_beats_chance_on_planted_topic(spark):
         test.select("id", "label"), "id")
     auc = exact_auc(scored, ["collection_id"]).first()["auc"]
     assert auc > 0.85
+
+
+def test_compare_classifiers(spark, sf001):
+    rows = Q.compare_classifiers(spark, sf001).collect()
+    trainable = {r["collection_id"] for r in Q.cross_validate(spark, sf001).collect()}
+    assert {(r["collection_id"], r["family"]) for r in rows} == {
+        (c, f) for c in trainable for f in ("logistic", "naive_bayes", "linear_svm")}
+    assert all(0 <= r["mean_auc"] <= 1 for r in rows)
+    lr = {r["collection_id"]: r["mean_auc"] for r in Q.cross_validate(spark, sf001).collect()}
+    for r in rows:
+        if r["family"] == "logistic":
+            assert r["mean_auc"] == pytest.approx(lr[r["collection_id"]])
