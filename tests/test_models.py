@@ -127,3 +127,15 @@ def test_compare_classifiers(spark, sf001):
     for r in rows:
         if r["family"] == "logistic":
             assert r["mean_auc"] == pytest.approx(lr[r["collection_id"]])
+
+
+def test_multiclass_relevance(spark, sf001):
+    got = Q.multiclass_relevance(spark, sf001)
+    posts = labels.scoring_input(spark, sf001)
+    assert got.count() == posts.count()
+    rows = got.collect()
+    classes = {r["collection_id"] for r in Q.cross_validate(spark, sf001).collect()}
+    assert all(r["predicted"] in classes and 0 <= r["probability"] <= 1 for r in rows)
+    positives = Q.trainable_training(spark, sf001).where("label = 1.0").select("collection_id", "id").distinct()
+    hits = got.join(positives, ["collection_id", "id"]).where(F.col("predicted") == F.col("collection_id"))
+    assert hits.count() > 0.8 * positives.count()
