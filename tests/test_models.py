@@ -139,3 +139,29 @@ def test_multiclass_relevance(spark, sf001):
     positives = Q.trainable_training(spark, sf001).where("label = 1.0").select("collection_id", "id").distinct()
     hits = got.join(positives, ["collection_id", "id"]).where(F.col("predicted") == F.col("collection_id"))
     assert hits.count() > 0.8 * positives.count()
+
+
+def test_representative_posts(spark, sf001):
+    got = Q.representative_posts(spark, sf001).collect()
+    posts = labels.scoring_input(spark, sf001)
+    sizes = {r["collection_id"]: r["count"] for r in posts.groupBy("collection_id").count().collect()}
+    by = {}
+    for r in got:
+        by.setdefault(r["collection_id"], []).append(r)
+    assert set(by) == {r["collection_id"] for r in Q.cross_validate(spark, sf001).collect()}
+    for cid, rows in by.items():
+        assert len(rows) <= 10
+        assert sum(r["size"] for r in rows) == sizes[cid]
+        assert all(r["size"] > 0 for r in rows)
+    ids = {(r["collection_id"], r["id"]) for r in posts.select("collection_id", "id").collect()}
+    assert all((r["collection_id"], r["id"]) in ids for r in got)
+
+
+def test_kmeans_separates_two_topics(spark):
+    from relevo.operators.clusters import representatives
+    rows = [("c", f"a{i}", ["alpha", "beta", "gamma"]) for i in range(5)] + \
+           [("c", f"b{i}", ["delta", "omega", "sigma"]) for i in range(3)]
+    df = spark.createDataFrame(rows, "collection_id string, id string, words array<string>")
+    got = representatives(df, k=2).collect()
+    assert sorted(r["size"] for r in got) == [3, 5]
+    assert sorted(r["id"] for r in got) == ["a0", "b0"]
