@@ -64,13 +64,7 @@ def file_name(stamp: str, extension: str = ""):
 
 def report_missing(spark: SparkSession, catalog: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """Catalog entries without lines and folders without a catalog entry, written to ``root``."""
-    folders = L.tag_folders(lines).select(F.col("folder_id").alias("collection_id")).distinct()
-    ids = catalog.select("collection_id")
-    missing = (ids.join(folders, "collection_id", "left_anti")
-               .select("collection_id", F.lit("catalog_entry_without_lines").alias("issue"))
-               .unionByName(folders.join(ids, "collection_id", "left_anti")
-                            .select("collection_id", F.lit("folder_without_catalog_entry")
-                                    .alias("issue"))))
+    missing = L.missing_collections(lines, catalog)
     missing.write.mode("overwrite").parquet(f"{root}/missing_collections")
     return missing
 

@@ -86,6 +86,24 @@ WHERE folder_id NOT IN (SELECT collection_id FROM collections)
 """
 
 
+def missing_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog entries without lines and folders without a catalog entry."""
+    return L.missing_collections(inputs.lines(spark, data_dir), inputs.catalog(spark, data_dir))
+
+
+MISSING_COLLECTIONS_SQL = f"""
+WITH folders AS (
+    SELECT regexp_extract(path, '{FOLDER_ID}', 1) AS collection_id, count(*) AS line_count
+    FROM tweet_lines GROUP BY 1
+)
+SELECT c.collection_id, c.name, 'no_data' AS reason, 0::BIGINT AS line_count
+FROM collections c WHERE c.collection_id NOT IN (SELECT collection_id FROM folders)
+UNION ALL
+SELECT f.collection_id, NULL::VARCHAR AS name, 'not_in_catalog' AS reason, f.line_count
+FROM folders f WHERE f.collection_id NOT IN (SELECT collection_id FROM collections)
+"""
+
+
 def misfiled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed posts whose id names another collection or is malformed."""
     return P.misfiled_lines(inputs.parsed(spark, data_dir))

@@ -68,3 +68,18 @@ def line_rejects(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return (tag_folders(lines).join(ids, "folder_id", "left")
             .select("folder_id", "path", "value", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def missing_collections(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalog entries naming no folder, and folders absent from the catalog, with line counts."""
+    folders = (tag_folders(lines).groupBy("folder_id")
+               .agg(F.count(F.lit(1)).alias("line_count"))
+               .select(F.col("folder_id").alias("collection_id"), "line_count"))
+    entries = catalog.select("collection_id", "name")
+    no_data = (entries.join(folders, "collection_id", "left_anti")
+               .select("collection_id", "name", F.lit("no_data").alias("reason"),
+                       F.lit(0).cast("bigint").alias("line_count")))
+    unknown = (folders.join(entries, "collection_id", "left_anti")
+               .select("collection_id", F.lit(None).cast("string").alias("name"),
+                       F.lit("not_in_catalog").alias("reason"), "line_count"))
+    return no_data.unionByName(unknown)

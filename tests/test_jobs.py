@@ -42,7 +42,7 @@ def test_mine_job_writes_ranked_files_and_resumes(spark, sf0001, tmp_path):
     jobs.run(spark, "FPM", "r1", catalog, sf0001, out, stamp="20260101-000000")
     assert jobs.read_manifest(spark, root).count() == before
     missing = spark.read.parquet(f"{out}/reports/run_id=r1/missing_collections").collect()
-    assert {r["issue"] for r in missing} == {"catalog_entry_without_lines", "folder_without_catalog_entry"}
+    assert {r["reason"] for r in missing} == {"no_data", "not_in_catalog"}
 
 
 def test_predict_and_publish_round_trip(spark, sf0001, tmp_path):

@@ -10,6 +10,7 @@ CASES = [
     (Q.scan_collections, Q.SCAN_COLLECTIONS_SQL),
     (Q.parse_records, Q.PARSE_RECORDS_SQL),
     (Q.line_rejects, Q.LINE_REJECTS_SQL),
+    (Q.missing_collections, Q.MISSING_COLLECTIONS_SQL),
     (Q.misfiled_lines, Q.MISFILED_LINES_SQL),
     (Q.duplicate_posts, Q.DUPLICATE_POSTS_SQL),
     (Q.collection_summary, Q.COLLECTION_SUMMARY_SQL),
