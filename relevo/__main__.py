@@ -1,7 +1,9 @@
 """Command line: ``python -m relevo MODE --run-id ID --catalog PATH --data DIR --out DIR``.
 
-MODE is FPM (mine pattern files), training (write training sets), predict
-(tune, refit and write score files) or publish (upsert scores into the store).
+MODE is posts (write the posts table and quarantine rejected lines), FPM (mine
+pattern files), training (write training sets), predict (tune, refit and write
+score files), publish (upsert scores into the store), audit (write review
+samples) or histograms (write the score-file histograms).
 """
 
 from __future__ import annotations

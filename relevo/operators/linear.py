@@ -247,12 +247,5 @@ def train_logistic(spaces: FeatureSpaces, regs, elastic_net: float = 0.8,
     return train_linear(spaces, regs, elastic_net, max_iter, "logistic")
 
 
-def standardised_entries(rows: DataFrame, stats: DataFrame, width_col: str = "width",
-                         key_cols=("rk",)) -> DataFrame:
-    """Entries z = tf * idf / std of rows already hashed to (j, tf), for given stats."""
-    return (rows.join(stats, [*FS, "j"])
-            .select(*FS, *key_cols, "j", (F.col("tf") * F.col("idf") / F.col("std")).alias("z")))
-
-
 def probability(margin):
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))

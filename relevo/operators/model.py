@@ -1,23 +1,12 @@
-"""Per-collection TF-IDF logistic regression: folds, cross-validation, scoring.
+"""Settings of the per-collection relevance classifier and its cross-validation folds.
 
-Each collection gets its own MLlib pipeline (hashed term counts, inverse
-document frequency, elastic-net logistic regression), tuned by 5-fold
-cross-validation with hashing, weighting and regression all refitted inside
-every fold.  Collections are tuned concurrently from a small thread pool; each
-fit is an ordinary distributed Spark job over that collection's training rows.
+The classifier is a TF-IDF elastic-net logistic regression per collection,
+tuned over hash widths and regularisation strengths by 5-fold
+cross-validation (see :mod:`relevo.operators.relevance`).
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,23 +25,6 @@ DEFAULT_REG = 0.3
 ROUND_ROBIN_LIMIT = 100_000
 
 
-def tfidf_stages(feature_col: str = "words", width: int = DEFAULT_WIDTH):
-    tf = HashingTF(inputCol=feature_col, outputCol="tf", numFeatures=width)
-    idf = IDF(inputCol="tf", outputCol="features")
-    return tf, idf
-
-
-def logistic(reg: float = DEFAULT_REG) -> LogisticRegression:
-    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITER,
-                              regParam=reg, elasticNetParam=ELASTIC_NET, fitIntercept=True,
-                              standardization=True, threshold=0.5)
-
-
-def pipeline(feature_col: str = "words", width: int = DEFAULT_WIDTH, classifier=None):
-    tf, idf = tfidf_stages(feature_col, width)
-    return Pipeline(stages=[tf, idf, classifier if classifier is not None else logistic()]), tf
-
-
 def assign_folds(training: DataFrame, k: int = NUM_FOLDS, seed: int = FOLD_SEED) -> DataFrame:
     """Add a ``fold`` column: disjoint, covering, reproducible, stratified by label.
 
@@ -72,100 +44,3 @@ def assign_folds(training: DataFrame, k: int = NUM_FOLDS, seed: int = FOLD_SEED)
               .withColumn("fold", F.floor(F.col("u") * k).cast("int")))
     folds = dealt.unionByName(hashed).select("collection_id", "label", "id", "fold")
     return training.join(folds, ["collection_id", "label", "id"])
-
-
-def param_grid(tf: HashingTF, lr, widths=WIDTHS, regs=REG_PARAMS):
-    return (ParamGridBuilder().addGrid(tf.numFeatures, list(widths))
-            .addGrid(lr.regParam, list(regs)).build())
-
-
-def auc_evaluator() -> BinaryClassificationEvaluator:
-    # numBins=0 computes the exact area instead of a down-sampled curve.
-    return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
-                                         metricName="areaUnderROC", numBins=0)
-
-
-@dataclass
-class CollectionModel:
-    collection_id: str
-    model: PipelineModel
-    grid: list[tuple[int, float, float]] = field(default_factory=list)
-    chosen: int = 0
-    fits: int = 0
-
-    @property
-    def num_features(self) -> int:
-        return self.grid[self.chosen][0]
-
-    @property
-    def reg_param(self) -> float:
-        return self.grid[self.chosen][1]
-
-    @property
-    def mean_auc(self) -> float:
-        return self.grid[self.chosen][2]
-
-
-def cross_validate(rows: DataFrame, feature_col: str = "words", parallelism: int = 2,
-                   classifier=None, widths=WIDTHS, regs=REG_PARAMS,
-                   reg_param=None) -> tuple[CrossValidatorModel, list]:
-    """Tune one collection's pipeline over the grid with its fold column."""
-    clf = classifier if classifier is not None else logistic()
-    est, tf = pipeline(feature_col, WIDTHS[0], clf)
-    builder = ParamGridBuilder().addGrid(tf.numFeatures, list(widths))
-    if regs:
-        builder = builder.addGrid(reg_param if reg_param is not None else clf.regParam, list(regs))
-    grid = builder.build()
-    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=auc_evaluator(),
-                        numFolds=NUM_FOLDS, foldCol="fold", parallelism=parallelism)
-    model = cv.fit(rows)
-    return model, grid
-
-
-def tune_collections(training: DataFrame, collection_ids: list[str], feature_col: str = "words",
-                     threads: int = 4, parallelism: int = 2) -> dict[str, CollectionModel]:
-    """Cross-validate every trainable collection, several at a time.
-
-    ``collection_ids`` comes from the catalog, so the loop is bounded by the
-    number of catalog entries, never by the data; every fit is a distributed job.
-    """
-    folded = assign_folds(training).persist()
-
-    def tune(cid: str) -> CollectionModel:
-        rows = folded.where(F.col("collection_id") == cid)
-        cv_model, grid = cross_validate(rows, feature_col, parallelism)
-        metrics = list(cv_model.avgMetrics)
-        chosen = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-        params = []
-        for pm, metric in zip(grid, metrics):
-            values = {p.name: v for p, v in pm.items()}
-            params.append((int(values["numFeatures"]), float(values["regParam"]), float(metric)))
-        return CollectionModel(cid, cv_model.bestModel, params, chosen,
-                               fits=len(grid) * NUM_FOLDS + 1)
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-            return {m.collection_id: m for m in pool.map(tune, sorted(collection_ids))}
-    finally:
-        folded.unpersist()
-
-
-def p_relevant(probability_col: str = "probability"):
-    return vector_to_array(F.col(probability_col)).getItem(1)
-
-
-def score(models: dict[str, CollectionModel], posts: DataFrame,
-          keep: tuple[str, ...] = ("collection_id", "id")) -> DataFrame | None:
-    """P(relevant) and the 0/1 prediction for every post of every modelled collection."""
-    parts = []
-    for cid in sorted(models):
-        scored = models[cid].model.transform(posts.where(F.col("collection_id") == cid))
-        p = p_relevant()
-        parts.append(scored.select(*keep, (p > 0.5).cast("double").alias("prediction"),
-                                   p.alias("probability")))
-    if not parts:
-        return None
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result

@@ -22,9 +22,10 @@ from relevo.operators import relevance as RV
 from relevo.operators import scores as S
 from relevo.operators.posts import build_posts, with_basket
 from relevo.sources import lines as L
+from relevo.session import checkpoint_root
 from relevo.sources.tables import read_table
 
-MODES = ("FPM", "training", "predict", "publish")
+MODES = ("posts", "FPM", "training", "predict", "publish", "audit", "histograms")
 
 
 def run_stamp(now: dt.datetime | None = None) -> str:
@@ -154,6 +155,42 @@ def predict_job(spark: SparkSession, catalog: DataFrame, lines: DataFrame, out:
     return root
 
 
+def posts_job(spark: SparkSession, catalog: DataFrame, lines: DataFrame, out: str,
+              run_id: str) -> str:
+    """The validated posts table, partitioned by collection, with rejected lines quarantined."""
+    root = f"{out}/posts/run_id={run_id}"
+    reports = f"{out}/reports/run_id={run_id}"
+    report_missing(spark, catalog, lines, reports)
+    L.line_rejects(lines, catalog).write.mode("overwrite").parquet(f"{reports}/quarantine")
+    posts = build_posts(L.parse_records(L.scan_collections(lines, catalog))).select(
+        "collection_id", "id", "text", "words", "filtered")
+    todo = pending(spark, posts, root).checkpoint()
+    (todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("collection_id").parquet(root))
+    record(spark, root, todo.groupBy("collection_id").agg(F.count(F.lit(1)).alias("rows"))
+           .withColumn("file", F.concat(F.lit("collection_id="), F.col("collection_id"))))
+    return root
+
+
+def audit_job(spark: SparkSession, data_dir: str, out: str, run_id: str) -> str:
+    """Samples for reviewers: training posts per class and unsettled scored posts per prediction."""
+    from relevo.plans.labels import audit_sample
+    from relevo.plans.reviews import prediction_audit_sample
+    root = f"{out}/audit/run_id={run_id}"
+    audit_sample(spark, data_dir).write.mode("overwrite").parquet(f"{root}/training_sample")
+    prediction_audit_sample(spark, data_dir).write.mode("overwrite").parquet(
+        f"{root}/prediction_sample")
+    return root
+
+
+def histograms_job(spark: SparkSession, score_lines: DataFrame, out: str) -> str:
+    """Ten-bin histograms of every score file; rerunning rewrites the same table."""
+    root = f"{out}/score_histograms"
+    S.equal_bins(S.parse_scores(score_lines), ["run_stamp", "collection_id"]).write.mode(
+        "overwrite").parquet(root)
+    return root
+
+
 def read_score_files(spark: SparkSession, root: str) -> DataFrame:
     """The score files of one :func:`predict_job` run as (path, value) lines."""
     text = spark.read.text(root)
@@ -177,8 +214,15 @@ def run(spark: SparkSession, mode: str, run_id: str, catalog: DataFrame, data_di
     """Run one mode over the catalog and the raw lines of ``data_dir``."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
+    checkpoint_root(spark)
     stamp = stamp or run_stamp()
     lines = read_table(spark, data_dir, "tweet_lines")
+    if mode == "posts":
+        return posts_job(spark, catalog, lines, out, run_id)
+    if mode == "audit":
+        return audit_job(spark, data_dir, out, run_id)
+    if mode == "histograms":
+        return histograms_job(spark, read_table(spark, data_dir, "score_lines"), out)
     if mode == "FPM":
         return mine_job(spark, catalog, lines, out, run_id, stamp)
     if mode == "training":

@@ -63,3 +63,21 @@ def test_predict_and_publish_round_trip(spark, sf0001, tmp_path):
     key = ["row_key", "relevance", "relevance_run", "updated_at"]
     assert sorted(map(tuple, spark.read.parquet(again).select(key).collect())) == \
         sorted(map(tuple, after.select(key).collect()))
+
+
+def test_posts_audit_and_histogram_jobs(spark, sf0001, tmp_path):
+    from relevo.plans import posts as P
+    out = str(tmp_path / "out")
+    catalog = read_table(spark, sf0001, "collections")
+    root = jobs.run(spark, "posts", "r3", catalog, sf0001, out)
+    assert spark.read.parquet(root).count() == P.load_posts(spark, sf0001).count()
+    assert spark.read.parquet(f"{out}/reports/run_id=r3/quarantine").count() == \
+        P.line_rejects(spark, sf0001).count()
+    jobs.run(spark, "posts", "r3", catalog, sf0001, out)
+    assert spark.read.parquet(root).count() == P.load_posts(spark, sf0001).count()
+    audit = jobs.run(spark, "audit", "r3", catalog, sf0001, out)
+    assert spark.read.parquet(f"{audit}/training_sample").count() > 0
+    first = jobs.run(spark, "histograms", "r3", catalog, sf0001, out)
+    rows = sorted(map(tuple, spark.read.parquet(first).collect()))
+    jobs.run(spark, "histograms", "r3", catalog, sf0001, out)
+    assert sorted(map(tuple, spark.read.parquet(first).collect())) == rows
