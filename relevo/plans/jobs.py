@@ -50,8 +50,13 @@ def pending(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
 
 
 def write_files(df: DataFrame, root: str, line: str, order: list[str]) -> None:
-    """One text file per ``file`` value, its lines sorted by ``order``."""
-    (df.repartition("file")
+    """One text file per ``file`` value (a folder of parts), its lines sorted by ``order``.
+
+    Rows are range-partitioned on (file, order): a large collection spreads over
+    many writers, small ones share one, and reading a folder's parts in name
+    order gives the lines in order.
+    """
+    (df.repartitionByRange("file", *order)
      .sortWithinPartitions("file", *order)
      .select("file", F.col(line).alias("value"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
