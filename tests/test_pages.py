@@ -9,7 +9,7 @@ from tests.oracle import assert_same, duck
 WS = re.compile("[\t\n\x0b\x0c\r \x85\xa0  -     　]+")
 
 
-def _reference_text(body, ctype):
+def _plain_python_text(body, ctype):
     ctype = (ctype or "").lower()
     if ctype.startswith("text/html"):
         body = re.sub(r"(?s)<!--.*?-->", "", body)
@@ -25,7 +25,7 @@ def _reference_text(body, ctype):
 def test_page_text_matches_plain_python(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     rows = Q.web_pages(spark, data_dir).where("html IS NOT NULL").collect()
-    expected = {r["page_id"]: _reference_text(r["html"], r["content_type"]) for r in rows}
+    expected = {r["page_id"]: _plain_python_text(r["html"], r["content_type"]) for r in rows}
     got = {r["page_id"]: r["text"] for r in Q.page_text(spark, data_dir).collect()}
     assert got == expected
 
