@@ -5,7 +5,7 @@ hash widths and regularisation strengths means dozens of small fits per
 collection.  Fitted one by one, each of those is a chain of tiny Spark jobs.
 Here every fit of every collection advances together: a model is keyed by
 ``(collection_id, width, fold_out, reg)`` and one optimisation step for all of
-them is one join and two grouped aggregations over the training rows.
+them is two joins and two grouped aggregations over the training rows.
 
 A *feature space* ``(collection_id, width, fold_out)`` is the set of training
 rows of a collection outside one fold (``fold_out = -1`` keeps every row),
