@@ -105,3 +105,11 @@ def shingle_hashes(words: np.ndarray, ranges: np.ndarray, size: int) -> tuple[np
         here = at < last
         out = mix(out * np.uint64(3) + np.where(here, words[np.minimum(at, max(len(words) - 1, 0))], np.uint64(k)))
     return out, bounds
+
+
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` bytes, in order."""
+    count = max(len(data) - size + 1, 0)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
+    return mix((sums[size:] - sums[:count]) * _powers(_BASE_INVERSE, len(data) + 1)[:count])
