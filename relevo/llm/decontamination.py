@@ -69,7 +69,8 @@ def contained_items(documents: DataFrame, items: DataFrame, containment: float =
 
 def without_benchmark(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
-    return documents.join(contained_items(documents, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    leaked = tables.written(contained_items(documents, items).select("doc_id").distinct(), "leaked")
+    return documents.join(bounded_broadcast(leaked), "doc_id", "left_anti").select(documents.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -220,6 +220,17 @@ def _training_lines(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray
     return features, np.repeat(rows.quality.to_numpy()[:, None], lengths.max(), 1), lengths
 
 
+def _verdicts(column: pa.Array, field: tuple[np.ndarray, np.ndarray] | None) -> Iterator[tuple[int, int, dict[str, np.ndarray]]]:
+    """First row, end row and all judged columns for blocks of texts."""
+    for a, b, data, offsets in arrays.blocks(column):
+        counts, ranges, line_words, features = describe(data, offsets)
+        content = best_labels(features, ranges, *field) if field else np.ones(len(features))
+        share = _between(line_words * content, ranges[:-1], ranges[1:]) / np.maximum(counts["n_words"], 1)
+        failed = (counts["n_words"] < MIN_WORDS) | (counts["n_repeat_words"] > MAX_REPEATED * counts["n_words"])
+        yield a, b, {**{k: counts[k].astype(np.int64) for k in COUNTS}, "base_failed": failed,
+                     "content_share": share.astype(float), "kept": ~failed & (share >= MIN_CONTENT_SHARE)}
+
+
 def judge_lines(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, the counts, base_failed, content_share and kept of every document."""
     sample = _training_lines(documents, labels)
@@ -227,24 +238,27 @@ def judge_lines(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, offsets in arrays.blocks(batch.column("text")):
-                counts, ranges, line_words, features = describe(data, offsets)
-                content = best_labels(features, ranges, *field) if field else np.ones(len(features))
-                share = _between(line_words * content, ranges[:-1], ranges[1:]) / np.maximum(counts["n_words"], 1)
-                failed = (counts["n_words"] < MIN_WORDS) | (
-                    counts["n_repeat_words"] > MAX_REPEATED * counts["n_words"])
-                yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").slice(a, b - a),
-                    **{k: pa.array(counts[k].astype(np.int64)) for k in COUNTS},
-                    "base_failed": pa.array(failed),
-                    "content_share": pa.array(share.astype(float)),
-                    "kept": pa.array(~failed & (share >= MIN_CONTENT_SHARE))})
+            for a, b, columns in _verdicts(batch.column("text"), field):
+                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(a, b - a), **{k: pa.array(v) for k, v in columns.items()}})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         judged, "doc_id long, " + "".join(f"{k} long, " for k in COUNTS)
         + "base_failed boolean, content_share double, kept boolean")
 
 
+def content_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that are kept, with all their columns."""
+    sample = _training_lines(documents, labels)
+    field = train_field(*sample) if sample else None
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, columns in _verdicts(batch.column("text"), field):
+                yield batch.slice(a, b - a).filter(pa.array(columns["kept"]))
+
+    return documents.mapInArrow(kept, documents.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality verdict of every document of the folder."""
     return judge_lines(tables.read(spark, data_dir, "documents"), tables.read(spark, data_dir, "labels"))

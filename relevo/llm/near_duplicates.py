@@ -220,6 +220,17 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.coalesce(F.min("class_id"), "doc_id").alias("class_id")))
 
 
+def without_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each class, that with the smallest id; rows without an id stay."""
+    classes = tables.written(duplicate_classes(documents), "classes")
+    others = bounded_broadcast(classes.where("class_id <> doc_id").select("doc_id"))
+    kept = documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    # rows that share an id are copies, too: one of them stays
+    again = tables.written(documents.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "again")
+    once = kept.join(bounded_broadcast(again), "doc_id", "left_anti").select(documents.columns)
+    return once.unionByName(kept.join(bounded_broadcast(again), "doc_id").select(documents.columns).dropDuplicates(["doc_id"]))
+
+
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates of every document."""
     return duplicate_classes(tables.read(spark, data_dir, "documents"))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relevo.llm import tables
+from relevo.operators.sizing import bounded_broadcast
 
 KINDS = ("email", "ip", "card", "phone", "identifier")
 TURNS = 3
@@ -184,6 +185,7 @@ def redact(documents: DataFrame) -> DataFrame:
             columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n != "_spans"}
             yield pa.record_batch(columns | {"text": pa.array(texts, pa.string())})
 
+    spans = bounded_broadcast(tables.written(spans, "redacted"))
     return documents.join(spans, "doc_id", "left").select(*documents.columns, "_spans").mapInArrow(replaced, documents.schema)
 
 

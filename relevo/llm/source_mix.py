@@ -94,14 +94,14 @@ def route(patterns: dict[tuple, int], target: dict[str | None, float], copies: i
     return {p: sum(used[p]) for p in patterns}
 
 
-def mix_sources(documents: DataFrame, share: float = 1.5, seed: int = 3) -> DataFrame:
-    """doc_id, members, size and taken of every document.
+def choose_copies(sized: DataFrame, share: float = 1.5, seed: int = 3) -> DataFrame:
+    """members, whole and cut: how many copies each pattern gives of all its documents, and up to
+    which place in the seeded order it gives one more.
 
-    ``documents`` has doc_id, size (in words) and members, a sorted array of sources.
+    ``sized`` has doc_id, members (a sorted array of sources) and size (in words).
     """
     copies = 2
-    sized = tables.written(
-        documents.select("doc_id", "members", "size", tables.uniform(seed, F.col("doc_id")).alias("u")), "sized")
+    sized = sized.withColumn("u", tables.uniform(seed, F.col("doc_id")))
     totals = {tuple(r.members): r.size or 0 for r in sized.groupBy("members").agg(F.sum("size").alias("size")).collect()}
     sizes: dict = defaultdict(int)
     for pattern, words in totals.items():
@@ -133,9 +133,13 @@ def mix_sources(documents: DataFrame, share: float = 1.5, seed: int = 3) -> Data
             else:
                 cut[p] += DIGIT_SIZE * width
         cuts = _cut_table(sized, cut, whole)
-    extra = F.when(F.col("u") < F.col("cut"), 1).otherwise(0)
-    return sized.join(F.broadcast(cuts), "members").select(
-        "doc_id", "members", "size", (F.col("size") * (F.col("whole") + extra)).cast("long").alias("taken"))
+    return cuts
+
+
+def with_copies(documents: DataFrame, chosen: DataFrame, seed: int = 3) -> DataFrame:
+    """``documents`` with a column ``copies``: how often the mix takes each, from ``choose_copies``."""
+    extra = F.when(tables.uniform(seed, F.col("doc_id")) < F.col("cut"), 1).otherwise(0)
+    return documents.join(F.broadcast(chosen), "members").withColumn("copies", F.col("whole") + extra).drop("whole", "cut")
 
 
 def _cut_table(like: DataFrame, cut: dict[tuple, float], whole: dict[tuple, int]) -> DataFrame:
@@ -144,18 +148,27 @@ def _cut_table(like: DataFrame, cut: dict[tuple, float], whole: dict[tuple, int]
     return like.sparkSession.createDataFrame(rows, f"members {kind}, cut double, whole int")
 
 
-def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document the mix takes, beside its source's target."""
-    return mix_documents(tables.read(spark, data_dir, "documents"))
+def _sized(documents: DataFrame) -> DataFrame:
+    """doc_id, members and size of documents that have one source each; written, so that texts are read once."""
+    size = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("long")
+    return tables.written(documents.select(
+        F.col("doc_id").cast("long"), F.array("source").alias("members"), size.alias("size")), "sized")
 
 
-def mix_documents(documents: DataFrame) -> DataFrame:
-    """The mix of a documents table in which each document has one source."""
-    size = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("long")
-    mixed = mix_sources(documents.select(F.col("doc_id").cast("long"), F.array("source").alias("members"), size.alias("size")))
-    sizes = {r.source: r.size for r in mixed.groupBy(F.col("members")[0].alias("source")).agg(
-        F.sum("size").alias("size")).collect()}
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """The documents of the mix, with how many copies of each it holds in ``mix_copies``."""
+    chosen = choose_copies(_sized(documents)).select(F.col("members").alias("_members"), "whole", "cut")
+    extra = F.when(tables.uniform(3, F.col("doc_id").cast("long")) < F.col("cut"), 1).otherwise(0)
+    return (documents.join(F.broadcast(chosen), F.array("source") == F.col("_members"))
+            .withColumn("mix_copies", F.col("whole") + extra).where("mix_copies > 0").drop("_members", "whole", "cut"))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mix takes, beside its source's target."""
+    sized = _sized(tables.read(spark, data_dir, "documents"))
+    sizes = {r.source: r.size for r in sized.groupBy(F.col("members")[0].alias("source")).agg(F.sum("size").alias("size")).collect()}
     target = quotas(sizes)
-    facts = mixed.sparkSession.createDataFrame([([s], sizes[s], float(target[s])) for s in sizes],
-                                               "members array<string>, source_size long, target double")
-    return mixed.join(F.broadcast(facts), "members").select("doc_id", "size", "source_size", "target", "taken")
+    facts = spark.createDataFrame([([s], sizes[s], float(target[s])) for s in sizes],
+                                  "members array<string>, source_size long, target double")
+    return with_copies(sized, choose_copies(sized)).join(F.broadcast(facts), "members").select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"))
