@@ -11,8 +11,8 @@ more than one point for each of its runs.
 Documents that agree in a band of the signature are compared on their multisets; those
 with a similarity of at least ``MIN_SIMILARITY`` are linked, and linked documents form
 a class.  Exact copies count as one text.  In a band's bucket the texts are not paired with
-each other: each turn compares all of them with a few pivots, and a bucket is done when
-one class is left in it or every text has been a pivot.
+each other: they are compared with a few pivots, until one class is left in the bucket or
+every text has been a pivot.
 
 Defined cases: a text without words (null, empty) is in no class but its own; a shorter text is
 one run; repeated rows with the same id give one row.
@@ -163,40 +163,62 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return both / (len(a) + len(b) - both)
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        alike = [similarity(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) >= MIN_SIMILARITY
+        alike = [similarity(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64))
                  for x, y in zip(batch.column("runs"), batch.column("pivot_runs"))]
-        yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+        yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "alike": pa.array(alike, pa.float64())})
 
 
-def linked_texts(members: DataFrame, multiset: DataFrame) -> DataFrame | None:
-    """node and component of all texts that are like another; None if there are none.
+def _compare(pairs: DataFrame, multiset: DataFrame) -> DataFrame:
+    """Similarity (alike) of pairs of texts (a, b)."""
+    return tables.written(
+        pairs.join(multiset.withColumnRenamed("text_id", "a"), "a")
+        .join(multiset.select(F.col("text_id").alias("b"), F.col("runs").alias("pivot_runs")), "b")
+        .select("a", "b", "runs", "pivot_runs").mapInArrow(_compared, "a long, b long, alike double"), "compared")
 
-    ``members`` says which texts (text_id) share a bucket.  A pivot is compared with
-    all texts of its bucket that are not yet in its class, and then leaves the bucket.
+
+def linked_texts(members: DataFrame, multiset: DataFrame) -> DataFrame:
+    """node and component of all texts that are like another.
+
+    ``members`` says which texts (text_id) share a bucket, and how many texts (weight)
+    all buckets of a text hold.  In a group of copies the original has the fullest buckets, so
+    it is the pivot: first each text is compared with the heaviest pivot of its buckets.
+    Buckets in which more than one class is left go on, with more pivots each turn;
+    a pivot that has been compared with its whole bucket leaves it.  The distance
+    1 - similarity obeys the triangle inequality, which rules out most of those pairs.
     """
-    left, links, classes, pivots_each = members.withColumn("class", F.col("text_id")), None, None, 1
+    heaviest = F.struct("weight", (-F.col("text_id")).alias("id"))
+    pivots = tables.written(members.groupBy("bucket").agg(F.max(heaviest).alias("pivot")), "pivots")
+    first = (members.join(pivots, "bucket").groupBy("text_id").agg((-F.max("pivot").id).alias("b"))
+             .select(F.col("text_id").alias("a"), "b").where("a <> b"))
+    found = _compare(first, multiset)
+    near = found.select(F.col("a").alias("text_id"), F.col("b").alias("near"), (1 - F.col("alike")).alias("far"))
+    links = found.where(F.col("alike") >= MIN_SIMILARITY).select("a", "b")
+    classes = components(links)
+    left = (members.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").join(near, "text_id", "left")
+            .select("text_id", "bucket", "weight", F.coalesce("component", "text_id").alias("class"),
+                    F.coalesce("near", "text_id").alias("near"), F.coalesce("far", F.lit(0.0)).alias("far")))
+    each = 1
     while True:
         mixed = left.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
         left = tables.written(left.join(tables.written(mixed.select("bucket"), "mixed"), "bucket"), "left")
         if left.isEmpty():
             return classes
-        pivots = tables.written(left.groupBy("bucket", F.pmod("text_id", F.lit(pivots_each)).alias("part"))
-                                .agg(F.min_by(F.struct("text_id", "class"), "text_id").alias("p"))
-                                .select("bucket", F.col("p.text_id").alias("pivot"), F.col("p.class").alias("pivot_class")), "pivots")
-        pairs = (left.join(pivots, "bucket").where("class <> pivot_class")
-                 .select(F.greatest("text_id", "pivot").alias("a"), F.least("text_id", "pivot").alias("b")).distinct())
-        found = tables.written(
-            pairs.join(multiset.withColumnRenamed("text_id", "a"), "a")
-            .join(multiset.select(F.col("text_id").alias("b"), F.col("runs").alias("pivot_runs")), "b")
-            .select("a", "b", "runs", "pivot_runs").mapInArrow(_alike, "a long, b long"), "links")
-        links = found if links is None else links.unionByName(found)
-        classes = components(links)
-        left = (left.join(pivots.select("bucket", F.col("pivot").alias("text_id")), ["bucket", "text_id"], "left_anti")
-                .join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
-                .select("text_id", "bucket", F.coalesce("component", "text_id").alias("class")))
-        pivots_each *= 4
+        pivot = F.max_by(F.struct("text_id", "class", "near", "far"), heaviest)
+        pivots = tables.written(left.groupBy("bucket", F.pmod(F.xxhash64("text_id"), F.lit(each)).alias("part")).agg(pivot.alias("p")), "pivots")
+        may_link = (F.col("near") != F.col("p.near")) | (
+            F.abs(F.col("far") - F.col("p.far")) <= 1 - MIN_SIMILARITY + 1e-9)
+        pairs = (left.join(pivots, "bucket").where((F.col("class") != F.col("p.class")) & may_link)
+                 .select(F.greatest("text_id", "p.text_id").alias("a"), F.least("text_id", "p.text_id").alias("b")).distinct())
+        more = _compare(pairs, multiset).where(F.col("alike") >= MIN_SIMILARITY).select("a", "b")
+        left = left.join(pivots.select("bucket", F.col("p.text_id").alias("text_id")), ["bucket", "text_id"], "left_anti")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            classes = components(links)
+            left = left.drop("class").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
+                "class", F.coalesce("component", "text_id")).drop("component")
+        each *= 4
 
 
 def duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -206,16 +228,15 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     texts = tables.written(described.where("digest is not null").groupBy("digest")
                            .agg(F.min("doc_id").alias("text_id"), F.min("bands").alias("bands")), "texts")
     placed = texts.select("text_id", F.explode("bands").alias("bucket"))
-    shared = tables.written(placed.groupBy("bucket").count().where("count > 1").select("bucket"), "shared")
+    shared = tables.written(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared")
     members = tables.written(placed.join(shared, "bucket").distinct(), "members")
+    weights = members.groupBy("text_id").agg(F.sum("n").alias("weight"))
+    members = tables.written(members.drop("n").join(weights, "text_id"), "members")
     candidates = bounded_broadcast(members.select(F.col("text_id").alias("doc_id")).distinct())
     multiset = tables.written(documents.join(candidates, "doc_id").mapInArrow(_with_runs, "text_id long, runs binary"), "multisets")
 
-    classes = linked_texts(members, multiset)
-    texts = texts.select("digest", "text_id", F.col("text_id").alias("class_id"))
-    if classes is not None:
-        texts = texts.drop("class_id").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").select(
-            "digest", F.coalesce("component", "text_id").alias("class_id"))
+    classes = linked_texts(members, multiset).withColumnRenamed("node", "text_id")
+    texts = texts.join(classes, "text_id", "left").select("digest", F.coalesce("component", "text_id").alias("class_id"))
     return (described.join(tables.written(texts.select("digest", "class_id"), "classes"), "digest", "left")
             .groupBy("doc_id").agg(F.coalesce(F.min("class_id"), "doc_id").alias("class_id")))
 

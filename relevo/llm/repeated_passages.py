@@ -34,6 +34,7 @@ from relevo.llm import arrays, tables
 LENGTH = 50
 GRAM = 20
 SHALLOW = 16
+CONTEXT_BLOCK = 6_000_000  # bytes of text whose contexts are merged and packed together
 _STRINGS = LENGTH - GRAM + 1  # most strings in a row with the same anchor
 _CONTEXT = _STRINGS - 1 + LENGTH
 
@@ -166,7 +167,7 @@ def _send_contexts(buckets: int):
             batch = batch.filter(batch.column("found").is_valid())
             keys = (batch.column("key").to_numpy().astype(np.uint64) << _32) | batch.column("rest").to_numpy().astype(np.uint64)
             owners, found = batch.column("owner").to_numpy(), batch.column("found")
-            for a, b, data, offsets in arrays.blocks(batch.column("text")):
+            for a, b, data, offsets in arrays.blocks(batch.column("text"), CONTEXT_BLOCK):
                 hashes, first, last = anchors(data, offsets)
                 text = np.searchsorted(offsets, first, "right") - 1
                 bucket = (hashes >> _32) % np.uint64(buckets)
@@ -178,15 +179,19 @@ def _send_contexts(buckets: int):
                 contexts = np.zeros(len(first), CONTEXT)
                 letters = np.zeros((len(first), _CONTEXT + 1), np.uint8)
                 letters[:, 0] = last - first + 1
-                place = first[:, None] + np.arange(_CONTEXT)
-                letters[:, 1:] = np.where(place < (last + LENGTH)[:, None], data[np.minimum(place, len(data) - 1)], 0)
+                padded = np.concatenate((data, np.zeros(_CONTEXT, np.uint8)))
+                letters[:, 1:] = np.lib.stride_tricks.sliding_window_view(padded, _CONTEXT)[first]
+                letters[:, 1:] *= np.arange(_CONTEXT) < (last + LENGTH - first)[:, None]
                 contexts["text"] = letters.view(f"S{_CONTEXT + 1}").ravel()
                 contexts["owner"], contexts["key"] = owners[a:b][text], keys[a:b][text]
                 contexts["start"] = first - offsets[text]
                 order, _, whole = _merge(contexts)  # what an earlier document of this task has needs no other task
                 contexts, bucket = contexts[order], bucket[order].astype(np.int64)
                 known = _spans(contexts[whole], 0, _letters(contexts[whole])[:, 0])
-                yield _batch(list(_packets(bucket[~whole], contexts[~whole])), _to_documents(known, buckets))
+                # neighbours in this order share most of their bytes: compressed, they take a fraction of the space
+                asked = [(k, len(d).to_bytes(8, "big") + pa.compress(d, "zstd", asbytes=True))
+                         for k, d in _packets(bucket[~whole], contexts[~whole])]
+                yield _batch(asked, _to_documents(known, buckets))
     return sent
 
 
@@ -267,7 +272,8 @@ def deep_shallow(strings: np.ndarray) -> np.ndarray:
 def _sort_contexts(buckets: int):
     """Which strings an earlier document has, for all anchors of a bucket."""
     def sorted_(key: tuple, table: pa.Table) -> pa.Table:
-        contexts = _joined(table, False, CONTEXT)
+        packed = [d for s, d in zip(table["settled"].to_pylist(), table["data"].to_pylist()) if not s]
+        contexts = np.frombuffer(b"".join(pa.decompress(d[8:], int.from_bytes(d[:8], "big"), "zstd", asbytes=True) for d in packed), CONTEXT)
         order, new, whole = _merge(contexts)
         contexts, text = contexts[order], np.cumsum(new) - 1
         pairs = [_joined(table, True, np.uint64).reshape(-1, 2), _spans(contexts[whole], 0, _letters(contexts[whole])[:, 0])]
