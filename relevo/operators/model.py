@@ -20,9 +20,8 @@ ELASTIC_NET = 0.8
 MAX_ITER = 10
 DEFAULT_WIDTH = 262144
 DEFAULT_REG = 0.3
-# Classes with more distinct ids than this get folds from the id hash alone;
-# smaller ones are dealt round robin in hash order, so every fold gets both classes.
-ROUND_ROBIN_LIMIT = 100_000
+# Ranges of the id hash in which the ids of a class are ranked, each in a task of its own.
+HASH_RANGES = 1024
 
 
 def assign_folds(training: DataFrame, k: int = NUM_FOLDS, seed: int = FOLD_SEED) -> DataFrame:
@@ -30,17 +29,17 @@ def assign_folds(training: DataFrame, k: int = NUM_FOLDS, seed: int = FOLD_SEED)
 
     Rows sharing an id share a fold.  Within each (collection, label) class the
     distinct ids are dealt round robin in the order of u(seed, id), so a class
-    with at least k ids reaches every fold; very large classes use the hash
-    directly, which spreads them evenly without ranking the whole class.
+    with at least k ids reaches every fold.  The place of an id in that order is its
+    place within its range of the hash plus the ids of all lower ranges, so no
+    task ranks a whole class.
     """
-    ids = training.select("collection_id", "label", "id").distinct()
-    ids = ids.withColumn("u", uniform_hash(seed, F.col("id")))
-    sizes = ids.groupBy("collection_id", "label").agg(F.count(F.lit(1)).alias("class_ids"))
-    sized = ids.join(F.broadcast(sizes), ["collection_id", "label"])
-    small = sized.where(F.col("class_ids") <= ROUND_ROBIN_LIMIT)
-    order = Window.partitionBy("collection_id", "label").orderBy("u", "id")
-    dealt = small.withColumn("fold", ((F.row_number().over(order) - 1) % k).cast("int"))
-    hashed = (sized.where(F.col("class_ids") > ROUND_ROBIN_LIMIT)
-              .withColumn("fold", F.floor(F.col("u") * k).cast("int")))
-    folds = dealt.unionByName(hashed).select("collection_id", "label", "id", "fold")
-    return training.join(folds, ["collection_id", "label", "id"])
+    keys = ["collection_id", "label"]
+    ids = training.select(*keys, "id").distinct().withColumn("u", uniform_hash(seed, F.col("id")))
+    ids = ids.withColumn("range", F.floor(F.col("u") * HASH_RANGES))
+    lower = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ids.groupBy(*keys, "range").agg(F.count(F.lit(1)).alias("n")).select(
+        *keys, "range", F.coalesce(F.sum("n").over(lower), F.lit(0)).alias("before"))
+    order = Window.partitionBy(*keys, "range").orderBy("u", "id")
+    folds = (ids.withColumn("place", F.row_number().over(order) - 1).join(offsets, [*keys, "range"])
+             .select(*keys, "id", ((F.col("before") + F.col("place")) % k).cast("int").alias("fold")))
+    return training.join(folds, [*keys, "id"])

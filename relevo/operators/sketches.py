@@ -1,6 +1,6 @@
 """Estimates with stated error bounds: sampled mining, top terms, vocabulary size.
 
-Sampling is Bernoulli per post at a per-collection rate chosen so that a
+Sampling (for itemsets only) is Bernoulli per post at a per-collection rate chosen so that a
 collection contributes at most ``sample_size`` posts on average.  By
 Hoeffding's inequality with a union bound over ``candidates`` estimates, every
 estimated share is within ``epsilon`` of the exact share with probability at
@@ -54,14 +54,14 @@ def sampled_itemsets(baskets: DataFrame, min_support: float = 0.02, epsilon: flo
             .select("collection_id", "items", (F.col("freq") / F.col("m")).alias("est_support")))
 
 
-def approx_top_terms(baskets: DataFrame, k: int = 20, epsilon: float = 0.005,
-                     delta: float = 0.001, candidates: int = 10_000_000) -> DataFrame:
-    """The k most widespread terms per collection from one sampled pass, counts scaled up."""
-    size = hoeffding_sample_size(epsilon, delta, candidates)
-    sample = bernoulli_sample(baskets, size)
-    counts = (sample.select("collection_id", "rate", F.explode("basket").alias("term"))
-              .groupBy("collection_id", "term")
-              .agg(F.round(F.count(F.lit(1)) / F.first("rate")).cast("bigint").alias("est_posts")))
+def approx_top_terms(baskets: DataFrame, k: int = 20) -> DataFrame:
+    """The k most widespread terms per collection, in one pass over all posts.
+
+    Terms are counted before the shuffle, so each task sends a term once and the
+    counts need no allowance for error.
+    """
+    counts = (baskets.select("collection_id", F.explode("basket").alias("term"))
+              .groupBy("collection_id", "term").agg(F.count(F.lit(1)).alias("est_posts")))
     return top_k(counts, ["collection_id"], [F.desc("est_posts"), F.asc("term")], k).select(
         "collection_id", "rank", "term", "est_posts")
 

@@ -45,10 +45,20 @@ def test_top_terms_within_bounds(spark, sf001):
     _check_top(Q.approx_top_terms(spark, sf001).collect(), counts, sizes)
 
 
-def test_top_terms_when_sampling(spark, sf001):
-    """A small sample size forces real sampling; bounds scale with the smaller sample."""
-    got = SK.approx_top_terms(mining.baskets(spark, sf001), epsilon=0.05, candidates=1000).collect()
-    assert got and all(r["est_posts"] > 0 for r in got)
+def test_top_terms_count_every_post(spark, sf001):
+    counts, _ = _exact_top(spark, sf001)
+    assert all(r["est_posts"] == counts[r["collection_id"]][r["term"]]
+               for r in Q.approx_top_terms(spark, sf001).collect())
+
+
+def test_sampled_itemsets_from_a_real_sample(spark):
+    """With room for about 500 of 4,000 posts, estimates come from a sample and stay close."""
+    posts = [("c", str(i), ["a", "b"] if i % 2 else ["a"]) for i in range(4000)]
+    df = spark.createDataFrame(posts, "collection_id string, id string, basket array<string>")
+    assert 300 < SK.bernoulli_sample(df, 500).count() < 700
+    got = {tuple(r["items"]): r["est_support"]
+           for r in SK.sampled_itemsets(df, epsilon=0.06, delta=0.05, candidates=1).collect()}
+    assert got[("a",)] == 1 and abs(got[("b",)] - 0.5) < 0.12
 
 
 def test_sampled_itemsets_within_bounds(spark, sf001):
@@ -83,3 +93,21 @@ def test_near_duplicates_on_tables(spark, sf001):
     got = Q.near_duplicate_posts(spark, sf001)
     sizes = got.groupBy("collection_id", "group_id").agg(F.count("*").alias("n"), F.first("group_size").alias("s"))
     assert sizes.where("n != s").count() == 0
+
+
+def test_near_duplicates_do_not_chain(spark, sf0001):
+    from relevo.operators.near_duplicates import near_duplicate_groups
+    df = mining.baskets(spark, sf0001)
+    baskets = {}
+    for r in df.collect():
+        baskets.setdefault((r["collection_id"], r["id"]), []).append(frozenset(r["basket"]))
+    groups = {}
+    for r in near_duplicate_groups(df).collect():
+        groups.setdefault(r["group_id"], []).append(baskets[r["collection_id"], r["id"]])
+    assert groups
+
+    def alike(a, b):
+        return len(a & b) >= 0.8 * len(a | b)
+
+    for members in groups.values():
+        assert any(all(any(alike(lead, s) for s in sets) for sets in members) for leads in members for lead in leads)
