@@ -90,12 +90,12 @@ def _joined(table: pa.Table, settled: bool, kind: np.dtype | type) -> np.ndarray
     return np.frombuffer(b"".join(d for s, d in zip(table["settled"].to_pylist(), table["data"].to_pylist()) if s == settled), kind)
 
 
-def _to_documents(pairs: np.ndarray, buckets: int) -> list[tuple[int, bytes]]:
+def _to_documents(pairs: np.ndarray, groups: int) -> list[tuple[int, bytes]]:
     """Pairs (document, value), routed by document."""
-    return list(_packets(((pairs[:, 0] >> _32) % np.uint64(buckets)).astype(np.int64), pairs))
+    return list(_packets(((pairs[:, 0] >> _32) % np.uint64(groups)).astype(np.int64), pairs))
 
 
-def _ask_anchors(buckets: int):
+def _ask_anchors(buckets: int, groups: int):
     """Which anchors the documents have: hash and document in one number, routed by hash."""
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,11 +114,11 @@ def _ask_anchors(buckets: int):
                 # one task knows already what is shared in it: two documents of each such anchor tell the others
                 ask = ~shared | new | np.concatenate((new[1:], [True]))[:len(new)]
                 known = np.stack((key << _32, (bucket << _32) | low), 1)[shared]
-                yield _batch(list(_packets(bucket[ask].astype(np.int64), (low[ask] << _32) | key[ask])), _to_documents(known, buckets))
+                yield _batch(list(_packets(bucket[ask].astype(np.int64), (low[ask] << _32) | key[ask])), _to_documents(known, groups))
     return asked
 
 
-def _answer_anchors(buckets: int):
+def _answer_anchors(groups: int):
     """Tell the documents which of their anchors another document has."""
     def answered(key: tuple, table: pa.Table) -> pa.Table:
         seen = np.unique(_joined(table, False, np.uint64))
@@ -128,7 +128,7 @@ def _answer_anchors(buckets: int):
         shared = (np.diff(np.concatenate((np.flatnonzero(new), [len(seen)]))) > 1)[np.cumsum(new) - 1] if len(seen) else new
         pairs = np.stack((documents << _32, (np.uint64(key[0].as_py()) << _32) | hashes), 1)[shared]
         known = _joined(table, True, np.uint64).reshape(-1, 2)
-        return pa.Table.from_batches([_batch([], _to_documents(np.concatenate((pairs, known)), buckets))])
+        return pa.Table.from_batches([_batch([], _to_documents(np.concatenate((pairs, known)), groups))])
     return answered
 
 
@@ -160,7 +160,7 @@ def _merge(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, new, owner > owner[new][np.cumsum(new) - 1] if len(text) else new
 
 
-def _send_contexts(buckets: int):
+def _send_contexts(buckets: int, groups: int):
     """The bytes around each shared anchor, routed by anchor."""
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,7 +191,7 @@ def _send_contexts(buckets: int):
                 # neighbours in this order share most of their bytes: compressed, they take a fraction of the space
                 asked = [(k, len(d).to_bytes(8, "big") + pa.compress(d, "zstd", asbytes=True))
                          for k, d in _packets(bucket[~whole], contexts[~whole])]
-                yield _batch(asked, _to_documents(known, buckets))
+                yield _batch(asked, _to_documents(known, groups))
     return sent
 
 
@@ -269,7 +269,7 @@ def deep_shallow(strings: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _sort_contexts(buckets: int):
+def _sort_contexts(groups: int):
     """Which strings an earlier document has, for all anchors of a bucket."""
     def sorted_(key: tuple, table: pa.Table) -> pa.Table:
         packed = [d for s, d in zip(table["settled"].to_pylist(), table["data"].to_pylist()) if not s]
@@ -296,7 +296,7 @@ def _sort_contexts(buckets: int):
             run = np.repeat(np.arange(len(edge)), high - low)
             at = holders[np.arange(len(run)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[run]]
             pairs.append(_spans(contexts[at], offset[edge][run], (stop - edge + 1)[run]))
-        return pa.Table.from_batches([_batch([], _to_documents(np.concatenate(pairs), buckets))])
+        return pa.Table.from_batches([_batch([], _to_documents(np.concatenate(pairs), groups))])
     return sorted_
 
 
@@ -325,8 +325,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes) of every document."""
-    # groups of anchors and documents: a few for each shuffle partition, so that tasks stay even
-    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # anchors go to a few buckets for each shuffle partition, so that tasks stay even; documents to one
+    # group each, as every bucket sends a packet to every group
+    groups = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * groups
     name = F.xxhash64("doc_id", "text")
     keyed = documents.select(
         F.col("doc_id").cast("long"), "text", F.shiftrightunsigned(name, 32).alias("key"), name.bitwiseAND(0xFFFFFFFF).alias("rest"),
@@ -335,10 +337,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     def told(packets: DataFrame) -> DataFrame:
         return packets.groupBy("bucket").applyInArrow(_by_document, "key long, found binary")
 
-    shared = told(keyed.select("key", "text").mapInArrow(_ask_anchors(buckets), PACKET)
-                  .groupBy("bucket").applyInArrow(_answer_anchors(buckets), PACKET))
-    spans = told(keyed.join(shared, "key", "left").mapInArrow(_send_contexts(buckets), PACKET)
-                 .groupBy("bucket").applyInArrow(_sort_contexts(buckets), PACKET))
+    shared = told(keyed.select("key", "text").mapInArrow(_ask_anchors(buckets, groups), PACKET)
+                  .groupBy("bucket").applyInArrow(_answer_anchors(groups), PACKET))
+    spans = told(keyed.join(shared, "key", "left").mapInArrow(_send_contexts(buckets, groups), PACKET)
+                 .groupBy("bucket").applyInArrow(_sort_contexts(groups), PACKET))
     return keyed.join(spans, "key", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
