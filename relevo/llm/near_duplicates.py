@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relevo.llm import arrays, tables
@@ -35,6 +35,7 @@ SHINGLE = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 SIGNATURE = BANDS * ROWS
+SKETCH = 16  # 64-bit words of an odd sketch
 
 
 def multisets(words: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,8 +143,23 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "bands": pa.array([x if f else None for x, f in zip(bands.astype(np.int64), full)], pa.list_(pa.int64()))})
 
 
+def odd_sketches(runs: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """Texts x SKETCH words of bits; a bit says whether an odd number of the text's runs fall on it.
+
+    Bits that differ between two texts come from runs that only one of them has, a run for each bit at least.
+    """
+    odd = np.zeros((texts, SKETCH), np.uint64)
+    place = arrays.mix(runs)
+    np.bitwise_xor.at(odd, (owner, ((place >> np.uint64(6)) % np.uint64(SKETCH)).astype(np.int64)),
+                      np.uint64(1) << (place & np.uint64(63)))
+    return odd
+
+
 def _with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id and the multiset of runs of every text, as a sorted set: the k-th copy of a run has a hash of its own."""
+    """doc_id and the multiset of runs of every text, as a sorted set: the k-th copy of a run has a hash of its own.
+
+    With it go its size and its odd sketch.
+    """
     for batch in batches:
         for a, b, data, offsets in arrays.blocks(batch.column("text")):
             starts, ends, ranges = arrays.word_bounds(data, offsets)
@@ -153,7 +169,10 @@ def _with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = np.where(copy > 0, arrays.mix(runs + copy.astype(np.uint64)), runs)
             runs = runs[np.lexsort((runs, owner))]
             bounds = np.searchsorted(owner, np.arange(b - a + 1))
+            odd = odd_sketches(runs, owner, b - a).view(np.int64)
             yield pa.record_batch({"text_id": batch.column("doc_id").slice(a, b - a),
+                                   "size": pa.array(np.diff(bounds), pa.int64()),
+                                   "odd": pa.array(list(odd), pa.list_(pa.int64())),
                                    "runs": pa.array([runs[s:e].tobytes() for s, e in zip(bounds, bounds[1:])], pa.binary())})
 
 
@@ -178,38 +197,49 @@ def _compare(pairs: DataFrame, multiset: DataFrame) -> DataFrame:
         .select("a", "b", "runs", "pivot_runs").mapInArrow(_compared, "a long, b long, alike double"), "compared")
 
 
+def _may_link(size: Column, odd: Column, other_size: Column, other_odd: Column) -> Column:
+    """False only where two texts are surely less alike than MIN_SIMILARITY.
+
+    Of two multisets with n runs in all, d of them in one text only, the similarity is (n - d) / (n + d).
+    """
+    bits = sum((F.bit_count(odd[k].bitwiseXOR(other_odd[k])) for k in range(1, SKETCH)),
+               F.bit_count(odd[0].bitwiseXOR(other_odd[0])))
+    alone = F.greatest(F.abs(size - other_size), bits)
+    return alone * (1 + MIN_SIMILARITY) <= (size + other_size) * (1 - MIN_SIMILARITY) + 1e-6
+
+
 def linked_texts(members: DataFrame, multiset: DataFrame) -> DataFrame:
     """node and component of all texts that are like another.
 
     ``members`` says which texts (text_id) share a bucket, and how many texts (weight)
     all buckets of a text hold.  In a group of copies the original has the fullest buckets, so
     it is the pivot: first each text is compared with the heaviest pivot of its buckets.
-    Buckets in which more than one class is left go on, with more pivots each turn;
-    a pivot that has been compared with its whole bucket leaves it.  The distance
-    1 - similarity obeys the triangle inequality, which rules out most of those pairs.
+    Buckets in which more than one class is left go on, with more pivots each turn, taken from the
+    texts outside the class of the bucket's heaviest text; a pivot that has been compared with its whole
+    bucket leaves it.  Odd sketches rule out most pairs inside the join already.
     """
     heaviest = F.struct("weight", (-F.col("text_id")).alias("id"))
     pivots = tables.written(members.groupBy("bucket").agg(F.max(heaviest).alias("pivot")), "pivots")
     first = (members.join(pivots, "bucket").groupBy("text_id").agg((-F.max("pivot").id).alias("b"))
              .select(F.col("text_id").alias("a"), "b").where("a <> b"))
-    found = _compare(first, multiset)
-    near = found.select(F.col("a").alias("text_id"), F.col("b").alias("near"), (1 - F.col("alike")).alias("far"))
-    links = found.where(F.col("alike") >= MIN_SIMILARITY).select("a", "b")
+    links = _compare(first, multiset).where(F.col("alike") >= MIN_SIMILARITY).select("a", "b")
     classes = components(links)
-    left = (members.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").join(near, "text_id", "left")
-            .select("text_id", "bucket", "weight", F.coalesce("component", "text_id").alias("class"),
-                    F.coalesce("near", "text_id").alias("near"), F.coalesce("far", F.lit(0.0)).alias("far")))
+    left = (members.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
+            .select("text_id", "bucket", "weight", F.coalesce("component", "text_id").alias("class")))
+    sketches = multiset.select("text_id", "size", "odd")
     each = 1
     while True:
-        mixed = left.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        left = tables.written(left.join(tables.written(mixed.select("bucket"), "mixed"), "bucket"), "left")
+        mixed = (left.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.max_by("class", heaviest).alias("main"))
+                 .where("low < high").select("bucket", "main"))
+        left = tables.written(left.drop("main").join(tables.written(mixed, "mixed"), "bucket"), "left")
         if left.isEmpty():
             return classes
-        pivot = F.max_by(F.struct("text_id", "class", "near", "far"), heaviest)
-        pivots = tables.written(left.groupBy("bucket", F.pmod(F.xxhash64("text_id"), F.lit(each)).alias("part")).agg(pivot.alias("p")), "pivots")
-        may_link = (F.col("near") != F.col("p.near")) | (
-            F.abs(F.col("far") - F.col("p.far")) <= 1 - MIN_SIMILARITY + 1e-9)
-        pairs = (left.join(pivots, "bucket").where((F.col("class") != F.col("p.class")) & may_link)
+        sketched = left.join(sketches, "text_id")
+        pivot = F.max_by(F.struct("text_id", "class", "size", "odd"), heaviest)
+        pivots = tables.written(sketched.where("class <> main").groupBy("bucket", F.pmod(F.xxhash64("text_id"), F.lit(each)).alias("part"))
+                                .agg(pivot.alias("p")), "pivots")
+        pairs = (sketched.join(pivots, "bucket")
+                 .where((F.col("class") != F.col("p.class")) & _may_link(F.col("size"), F.col("odd"), F.col("p.size"), F.col("p.odd")))
                  .select(F.greatest("text_id", "p.text_id").alias("a"), F.least("text_id", "p.text_id").alias("b")).distinct())
         more = _compare(pairs, multiset).where(F.col("alike") >= MIN_SIMILARITY).select("a", "b")
         left = left.join(pivots.select("bucket", F.col("p.text_id").alias("text_id")), ["bucket", "text_id"], "left_anti")
@@ -218,7 +248,7 @@ def linked_texts(members: DataFrame, multiset: DataFrame) -> DataFrame:
             classes = components(links)
             left = left.drop("class").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
                 "class", F.coalesce("component", "text_id")).drop("component")
-        each *= 4
+        each *= 8
 
 
 def duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -233,7 +263,7 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     weights = members.groupBy("text_id").agg(F.sum("n").alias("weight"))
     members = tables.written(members.drop("n").join(weights, "text_id"), "members")
     candidates = bounded_broadcast(members.select(F.col("text_id").alias("doc_id")).distinct())
-    multiset = tables.written(documents.join(candidates, "doc_id").mapInArrow(_with_runs, "text_id long, runs binary"), "multisets")
+    multiset = tables.written(documents.join(candidates, "doc_id").mapInArrow(_with_runs, "text_id long, size long, odd array<long>, runs binary"), "multisets")
 
     classes = linked_texts(members, multiset).withColumnRenamed("node", "text_id")
     texts = texts.join(classes, "text_id", "left").select("digest", F.coalesce("component", "text_id").alias("class_id"))

@@ -106,6 +106,36 @@ def test_duplicate_classes(documents, rows):
     assert kept.columns == documents.columns and kept.count() == len(found) - len(copies)
 
 
+def test_classes_of_many_near_copies_match_all_pairs(spark):
+    rng = random.Random(11)
+    texts = []
+    for base in (prose(rng, 150).split(), prose(rng, 150).split()):
+        for _ in range(70):
+            copy = list(base)
+            for at in rng.sample(range(150), rng.randint(0, 6)):
+                copy[at] = f"new{rng.random()}"
+            texts.append(" ".join(copy))
+    bags = [Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) for w in map(str.split, texts)]
+    expected = list(range(len(texts)))
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            if sum((a & b).values()) >= 0.8 * sum((a | b).values()):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if x == high else x for x in expected]
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert len(set(expected)) > 2 and {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(expected))
+
+
+def test_odd_sketches_bound_the_difference():
+    rng = np.random.default_rng(3)
+    a = rng.integers(0, 1 << 60, 900).astype(np.uint64)
+    for gone in (0, 1, 50, 800):
+        b = np.concatenate((a[gone:], rng.integers(0, 1 << 60, gone).astype(np.uint64)))
+        odd = near_duplicates.odd_sketches(np.concatenate((a, b)), np.repeat([0, 1], 900), 2)
+        bits = int(np.bitwise_count(odd[0] ^ odd[1]).sum())
+        assert gone / 2 <= bits <= 2 * gone
+
+
 def test_components_join_long_chains(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
