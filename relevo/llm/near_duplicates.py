@@ -214,9 +214,10 @@ def linked_texts(members: DataFrame, multiset: DataFrame) -> DataFrame:
     ``members`` says which texts (text_id) share a bucket, and how many texts (weight)
     all buckets of a text hold.  In a group of copies the original has the fullest buckets, so
     it is the pivot: first each text is compared with the heaviest pivot of its buckets.
-    Buckets in which more than one class is left go on, with more pivots each turn, taken from the
-    texts outside the class of the bucket's heaviest text; a pivot that has been compared with its whole
-    bucket leaves it.  Odd sketches rule out most pairs inside the join already.
+    Buckets in which more than one class is left go on with up to 16 pivots, which gather further groups
+    of copies, and then with all that are left.  These pivots come from the texts outside the class of the
+    bucket's heaviest text; a pivot that has been compared with its whole bucket leaves it.  Odd sketches
+    rule out most pairs inside the join already.
     """
     heaviest = F.struct("weight", (-F.col("text_id")).alias("id"))
     pivots = tables.written(members.groupBy("bucket").agg(F.max(heaviest).alias("pivot")), "pivots")
@@ -227,7 +228,7 @@ def linked_texts(members: DataFrame, multiset: DataFrame) -> DataFrame:
     left = (members.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
             .select("text_id", "bucket", "weight", F.coalesce("component", "text_id").alias("class")))
     sketches = multiset.select("text_id", "size", "odd")
-    each = 1
+    each = 16
     while True:
         mixed = (left.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.max_by("class", heaviest).alias("main"))
                  .where("low < high").select("bucket", "main"))
@@ -248,7 +249,7 @@ def linked_texts(members: DataFrame, multiset: DataFrame) -> DataFrame:
             classes = components(links)
             left = left.drop("class").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
                 "class", F.coalesce("component", "text_id")).drop("component")
-        each *= 8
+        each = 1 << 40
 
 
 def duplicate_classes(documents: DataFrame) -> DataFrame:
