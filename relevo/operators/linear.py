@@ -32,17 +32,9 @@ from dataclasses import dataclass
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from relevo.session import checkpoint_root
 
-_VECTOR_JSON = T.StructType([
-    T.StructField("type", T.ByteType()),
-    T.StructField("size", T.IntegerType()),
-    T.StructField("indices", T.ArrayType(T.IntegerType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-])
-
 FS = ["collection_id", "width", "fold_out"]
 
 
@@ -50,14 +42,11 @@ def hashed_terms(rows: DataFrame, width: int, tokens: str = "words") -> DataFram
     """Hashed term counts of ``tokens`` as (index, count) entries, one row per entry.
 
     Uses MLlib's HashingTF (MurmurHash3 of the UTF-8 term, seed 42, non-negative
-    remainder by ``width``); the sparse vector is unpacked JVM-side through its
-    JSON form.
+    remainder by ``width``).
     """
     tf = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=width)
-    vec = F.from_json(F.to_json(F.struct(F.col("_tf").alias("v"))),
-                      T.StructType([T.StructField("v", _VECTOR_JSON)]))
     keep = [c for c in rows.columns if c != tokens]
-    unpacked = tf.transform(rows).select(*keep, vec.getField("v").alias("_v"))
+    unpacked = tf.transform(rows).select(*keep, F.unwrap_udt("_tf").alias("_v"))
     return unpacked.select(*keep, F.lit(width).alias("width"),
                            F.explode(F.arrays_zip(F.col("_v.indices").alias("j"),
                                                   F.col("_v.values").alias("tf"))).alias("e")
@@ -67,10 +56,8 @@ def hashed_terms(rows: DataFrame, width: int, tokens: str = "words") -> DataFram
 def hashed_vectors(rows: DataFrame, width: int, tokens: str = "words") -> DataFrame:
     """Hashed term counts as sorted index and value arrays, one row per input row."""
     tf = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=width)
-    vec = F.from_json(F.to_json(F.struct(F.col("_tf").alias("v"))),
-                      T.StructType([T.StructField("v", _VECTOR_JSON)]))
     keep = [c for c in rows.columns]
-    unpacked = tf.transform(rows).select(*keep, vec.getField("v").alias("_v"))
+    unpacked = tf.transform(rows).select(*keep, F.unwrap_udt("_tf").alias("_v"))
     return unpacked.select(*keep, F.col("_v.indices").alias("indices"),
                            F.col("_v.values").alias("values"))
 

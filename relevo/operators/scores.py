@@ -43,7 +43,7 @@ def score_runs(lines: DataFrame) -> DataFrame:
         F.countDistinct(F.when(valid, F.get("fields", 0))).alias("distinct_ids"))
     return agg.select(
         "run_stamp", "collection_id",
-        F.to_timestamp("run_stamp", STAMP_FORMAT).alias("run_time"),
+        F.try_to_timestamp("run_stamp", F.lit(STAMP_FORMAT)).alias("run_time"),
         "lines", "valid", (F.col("lines") - F.col("valid")).alias("dropped"), "distinct_ids")
 
 
@@ -158,7 +158,7 @@ def publish(store: DataFrame, new_scores: DataFrame, published_at=None) -> DataF
     relevance = F.when(take_new, F.col("n.probability")).otherwise(F.col("s.relevance"))
     run = F.when(take_new, F.col("n.run_stamp")).otherwise(F.col("s.relevance_run"))
     stamp = (published_at if published_at is not None
-             else F.to_timestamp(F.col("n.run_stamp"), STAMP_FORMAT))
+             else F.try_to_timestamp(F.col("n.run_stamp"), F.lit(STAMP_FORMAT)))
     changed = take_new & ~F.col("s.relevance").eqNullSafe(F.col("n.probability"))
     return joined.select(
         F.coalesce("s.row_key", "n.row_key").alias("row_key"),
