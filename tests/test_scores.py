@@ -37,6 +37,11 @@ def test_histogram_cases(spark):
     assert _hist(spark, [0.5, 0.5]) == [0, 0, 0, 0, 0, 2, 0, 0, 0, 0]
 
 
+def test_file_name_without_a_run_time(spark):
+    lines = spark.createDataFrame([("predictions/20161399-000000_7_x", "7-1\t0.5"), ("notes.txt", "a")], "path string, value string")
+    assert {(r.run_stamp, r.run_time) for r in S.score_runs(lines).collect()} == {("20161399-000000", None), ("notes.txt", None)}
+
+
 def test_publish_example_and_idempotence(spark):
     store = spark.createDataFrame(
         [("a", "c", "tweet", 0.1, "20260101-000000", None, None),
