@@ -36,6 +36,7 @@ MIN_SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 SIGNATURE = BANDS * ROWS
 SKETCH = 16  # 64-bit words of an odd sketch
+BROADCAST_BYTES = 32 << 20  # largest total of multisets that every task gets
 
 
 def multisets(words: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,10 +191,19 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(pairs: DataFrame, multiset: DataFrame) -> DataFrame:
-    """Similarity (alike) of pairs of texts (a, b)."""
+    """Similarity (alike) of pairs of texts (a, b).
+
+    Few texts stand in ``b``, each in many pairs.  Where their multisets are small together, every task
+    gets them all; else they are joined by a shuffle.
+    """
+    pairs = tables.written(pairs, "pairs")
+    named = tables.written(pairs.select(F.col("b").alias("text_id")).distinct(), "named")
+    pivots = multiset.join(bounded_broadcast(named), "text_id")
+    small = 8 * (pivots.agg(F.sum("size")).first()[0] or 0) <= BROADCAST_BYTES
+    pivots = pivots.select(F.col("text_id").alias("b"), F.col("runs").alias("pivot_runs"))
     return tables.written(
-        pairs.join(multiset.withColumnRenamed("text_id", "a"), "a")
-        .join(multiset.select(F.col("text_id").alias("b"), F.col("runs").alias("pivot_runs")), "b")
+        multiset.select(F.col("text_id").alias("a"), "runs").join(bounded_broadcast(pairs), "a")
+        .join(F.broadcast(pivots) if small else pivots, "b")
         .select("a", "b", "runs", "pivot_runs").mapInArrow(_compared, "a long, b long, alike double"), "compared")
 
 
@@ -260,10 +270,11 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
                            .agg(F.min("doc_id").alias("text_id"), F.min("bands").alias("bands")), "texts")
     placed = texts.select("text_id", F.explode("bands").alias("bucket"))
     shared = tables.written(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared")
-    members = tables.written(placed.join(shared, "bucket").distinct(), "members")
-    weights = members.groupBy("text_id").agg(F.sum("n").alias("weight"))
-    members = tables.written(members.drop("n").join(weights, "text_id"), "members")
-    candidates = bounded_broadcast(members.select(F.col("text_id").alias("doc_id")).distinct())
+    # a text is in BANDS buckets at most
+    placed = placed.join(shared, "bucket").distinct().groupBy("text_id").agg(F.sum("n").alias("weight"), F.collect_list("bucket").alias("buckets"))
+    placed = tables.written(placed, "placed")
+    members = placed.select("text_id", "weight", F.explode("buckets").alias("bucket"))
+    candidates = bounded_broadcast(placed.select(F.col("text_id").alias("doc_id")))
     multiset = tables.written(documents.join(candidates, "doc_id").mapInArrow(_with_runs, "text_id long, size long, odd array<long>, runs binary"), "multisets")
 
     classes = linked_texts(members, multiset).withColumnRenamed("node", "text_id")
