@@ -1,238 +1,196 @@
 """Tuning, refitting and scoring of every collection's relevance classifier.
 
-The grid (hash width by regularisation) is searched with 5-fold
-cross-validation on the pattern-labelled training rows; the grid point with
-the best mean area under the ROC curve is refitted on all training rows and
-scores every post.  All collections, grid points and folds are fitted together
-by :mod:`relevo.operators.linear`.
+Each collection has an MLlib pipeline of its own: hashed term counts, inverse document
+frequencies and an elastic-net logistic regression.  The grid (hash width by
+regularisation) is searched with 5-fold cross-validation on the pattern-labelled training
+rows; the grid point with the best mean area under the ROC curve is refitted on all of them.
+
+Rows are laid out by collection first, so that each fit and each scoring pass reads its own
+collection only.  Several collections are fitted at once, because one small
+collection cannot keep a cluster busy.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Window
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from relevo.operators import linear as LN
 from relevo.operators.metrics import exact_auc
-from relevo.session import checkpoint_root
 from relevo.operators.model import (DEFAULT_REG, DEFAULT_WIDTH, ELASTIC_NET, MAX_ITER,
                                     NUM_FOLDS, REG_PARAMS, WIDTHS, assign_folds)
+from relevo.session import scratch_path
 
-FS = LN.FS
+COLLECTIONS_AT_ONCE = 8
+GRID = "collection_id string, num_features int, reg_param double, mean_auc double, chosen boolean"
 
 
 @dataclass
 class RelevanceModels:
-    """The tuning grid and the refitted model of every trainable collection."""
-    grid: DataFrame        # collection_id, num_features, reg_param, mean_auc, chosen
-    chosen: DataFrame      # collection_id, width, reg, mean_auc
-    intercepts: DataFrame  # collection_id, width, b
-    weights: DataFrame     # collection_id, width, j, beta
-    stats: DataFrame       # collection_id, width, j, idf, std
-    fits: int
-
-
-def _validation_margins(rows: DataFrame, hashed: DataFrame, models: LN.LinearModels) -> DataFrame:
-    """Margins of every held-out row under the models fitted without its fold."""
-    held = rows.select("collection_id", "rk", "label", "w", F.col("fold").alias("fold_out"))
-    entries = (hashed.join(held.select("collection_id", "rk", "fold_out"), ["collection_id", "rk"])
-               .join(models.stats, [*FS, "j"])
-               .select(*FS, "rk", "j", (F.col("tf") * F.col("idf") / F.col("std")).alias("z")))
-    dots = (entries.join(models.weights, [*FS, "j"])
-            .groupBy(*FS, "reg", "rk").agg(F.sum(F.col("z") * F.col("beta")).alias("dot")))
-    base = held.join(models.intercepts, ["collection_id", "fold_out"])
-    return (base.join(dots, [*FS, "reg", "rk"], "left")
-            .select(*FS, "reg", "rk", "label", "w",
-                    (F.col("b") + F.coalesce("dot", F.lit(0.0))).alias("margin")))
-
-
-def weighted_auc(scored: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Exact AUC per group where each row stands for ``w`` identical rows."""
-    return exact_auc(scored, group_cols, "margin", weight=F.col("w"))
+    """The tuning grid and the refitted pipeline of every trainable collection."""
+    grid: DataFrame  # one row per collection and grid point
+    pipelines: dict[str, PipelineModel]
+    fits: int  # per collection
 
+    @property
+    def chosen(self) -> DataFrame:
+        return self.grid.where("chosen")
+
+
+def by_collection(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written with a folder for each collection; a large collection spreads over many files."""
+    path = scratch_path(rows.sparkSession, name)
+    spread = rows.repartitionByRange("collection_id", F.rand(1))
+    spread.write.partitionBy("collection_id").parquet(path)
+    fields = [f for f in rows.schema if f.name != "collection_id"]
+    schema = T.StructType([*fields, rows.schema["collection_id"]])
+    return rows.sparkSession.read.schema(schema).parquet(path)
+
+
+def for_each_collection(rows: DataFrame, task) -> dict:
+    """``task(rows of a collection)`` for every collection, several at a time."""
+    ids = sorted(r[0] for r in rows.select("collection_id").distinct().collect())  # catalog entries
+    run = inheritable_thread_target(rows.sparkSession)(
+        lambda cid: (cid, task(rows.where(F.col("collection_id") == cid))))
+    with ThreadPool(COLLECTIONS_AT_ONCE) as pool:
+        return dict(pool.map(run, ids, chunksize=1))
+
+
+def logistic(width: int, reg: float, max_iter: int = MAX_ITER) -> LogisticRegression:
+    return LogisticRegression(regParam=reg, elasticNetParam=ELASTIC_NET, maxIter=max_iter)
+
+
+def linear_svm(width: int, reg: float) -> LinearSVC:
+    return LinearSVC(regParam=reg, maxIter=MAX_ITER)
 
-@dataclass
-class CrossValidation:
-    """Folded, collapsed training rows, their hashed terms and fitted feature spaces."""
-    rows: DataFrame
-    hashed: DataFrame
-    spaces: LN.FeatureSpaces
 
+def naive_bayes(width: int, smoothing: float) -> NaiveBayes:
+    return NaiveBayes(smoothing=smoothing)
 
-def prepare(training: DataFrame, widths=WIDTHS, folds: int = NUM_FOLDS,
-            tokens: str = "words") -> CrossValidation:
-    checkpoint_root(training.sparkSession)
-    rows = LN.collapse_rows(assign_folds(training), tokens).checkpoint()
-    hashed = LN.hash_rows(rows, widths, tokens)
-    return CrossValidation(rows, hashed, LN.fit_feature_spaces(rows, hashed, widths, folds))
 
+def cross_validated_auc(rows: DataFrame, classifier, points, folds: int, tokens: str) -> list[float]:
+    """Mean held-out AUC of each (width, setting) of ``points`` over the folds of one collection.
 
-def cross_validated_auc(cv: CrossValidation, models: LN.LinearModels) -> DataFrame:
-    """Mean validation AUC over the folds of every (collection, width, reg)."""
-    folded = models.intercepts.where(F.col("fold_out") >= 0)
-    fold_models = LN.LinearModels(folded, models.weights, models.stats, models.iterations)
-    margins = _validation_margins(cv.rows, cv.hashed, fold_models)
-    # AUC depends only on the order of scores, so margins stand in for probabilities.
-    fold_auc = weighted_auc(margins, [*FS, "reg"])
-    return (fold_auc.groupBy("collection_id", "width", "reg")
-            .agg(F.avg("auc").alias("mean_auc")))
+    Document frequencies and classifier are fitted without the held-out fold.  Settings of
+    the same width share their features.
+    """
+    widths = sorted({width for width, _ in points})
+    for width in widths:
+        rows = HashingTF(inputCol=tokens, outputCol=f"tf{width}", numFeatures=width).transform(rows)
+    rows = rows.drop(tokens).persist()
+    judged = None
+    for fold in range(folds):
+        train, held = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        margins = []
+        for width in widths:
+            idf = IDF(inputCol=f"tf{width}", outputCol=f"x{width}").fit(train)
+            features, held = idf.transform(train), idf.transform(held)
+            for i, (_, setting) in ((i, p) for i, p in enumerate(points) if p[0] == width):
+                fitted = (classifier(width, setting).setFeaturesCol(f"x{width}").setPredictionCol("")
+                          .setRawPredictionCol(f"raw{i}"))
+                if fitted.hasParam("probabilityCol"):
+                    fitted = fitted.setProbabilityCol("")
+                held = fitted.fit(features).transform(held)
+                raw = vector_to_array(f"raw{i}")
+                margins.append(F.struct(F.lit(i).alias("point"), (raw[1] - raw[0]).alias("margin")))
+        part = held.select("fold", "label", F.inline(F.array(*margins)))
+        judged = part if judged is None else judged.unionByName(part)
+    auc = exact_auc(judged, ["fold", "point"], "margin").groupBy("point").agg(F.avg("auc").alias("auc"))
+    means = {r["point"]: r["auc"] for r in auc.collect()}
+    rows.unpersist()
+    return [means.get(i, 0.5) for i in range(len(points))]
+
+
+def relevance_pipeline(width: int, reg: float, max_iter: int = MAX_ITER, tokens: str = "words") -> Pipeline:
+    return Pipeline(stages=[HashingTF(inputCol=tokens, outputCol="tf", numFeatures=width),
+                            IDF(inputCol="tf", outputCol="features"), logistic(width, reg, max_iter)])
+
+
+def best_point(means: list[float]) -> int:
+    """The highest mean, ties (to nine digits) to the earlier grid point."""
+    return max(range(len(means)), key=lambda i: (round(means[i], 9), -i))
 
 
 def tune(training: DataFrame, widths=WIDTHS, regs=REG_PARAMS, folds: int = NUM_FOLDS,
-         max_iter: int = MAX_ITER, tokens: str = "words",
-         cv: CrossValidation | None = None) -> RelevanceModels:
+         max_iter: int = MAX_ITER, tokens: str = "words") -> RelevanceModels:
     """Cross-validate the grid for every collection of ``training`` and refit the best point."""
-    cv = cv or prepare(training, widths, folds, tokens)
-    models = LN.train_logistic(cv.spaces, regs, ELASTIC_NET, max_iter)
-    mean_auc = cross_validated_auc(cv, models)
-    order = {(int(w), float(r)): i for i, (w, r) in
-             enumerate((w, r) for w in widths for r in regs)}
-    index = F.create_map(*[x for (w, r), i in order.items()
-                           for x in (F.lit(f"{w}:{r}"), F.lit(i))])
-    keyed = mean_auc.withColumn(
-        "grid_index", index[F.concat_ws(":", F.col("width").cast("string"),
-                                        F.col("reg").cast("string"))])
-    best = Window.partitionBy("collection_id").orderBy(F.desc("mean_auc"), F.asc("grid_index"))
-    grid = keyed.withColumn("chosen", F.row_number().over(best) == 1).checkpoint()
-    chosen = grid.where("chosen").select("collection_id", "width", "reg", "mean_auc")
-
-    final_b = (models.intercepts.where(F.col("fold_out") == -1)
-               .join(chosen.select("collection_id", "width", "reg"), ["collection_id", "width", "reg"])
-               .select("collection_id", "width", "b"))
-    final_w = (models.weights.where(F.col("fold_out") == -1)
-               .join(chosen.select("collection_id", "width", "reg"), ["collection_id", "width", "reg"])
-               .select("collection_id", "width", "j", "beta"))
-    final_s = (models.stats.where(F.col("fold_out") == -1)
-               .join(chosen.select("collection_id", "width"), ["collection_id", "width"])
-               .select("collection_id", "width", "j", "idf", "std"))
-    return RelevanceModels(
-        grid=grid.select("collection_id", F.col("width").cast("int").alias("num_features"),
-                         F.col("reg").alias("reg_param"), "mean_auc", "chosen"),
-        chosen=chosen, intercepts=final_b.checkpoint(), weights=final_w.checkpoint(),
-        stats=final_s.checkpoint(), fits=len(widths) * len(regs) * folds + 1)
+    points = [(int(width), float(reg)) for width in widths for reg in regs]
+
+    def fit(rows: DataFrame):
+        means = cross_validated_auc(rows, lambda w, r: logistic(w, r, max_iter), points, folds, tokens)
+        best = best_point(means)
+        return means, best, relevance_pipeline(*points[best], max_iter, tokens).fit(rows)
+
+    folded = assign_folds(training).select("collection_id", "label", "fold", tokens)
+    fitted = for_each_collection(by_collection(folded, "training"), fit)
+    grid = [(cid, *point, means[i], i == best)
+            for cid, (means, best, _) in fitted.items() for i, point in enumerate(points)]
+    return RelevanceModels(training.sparkSession.createDataFrame(grid, GRID),
+                           {cid: model for cid, (_, _, model) in fitted.items()}, len(points) * folds + 1)
 
 
 def fit_single(training: DataFrame, width: int = DEFAULT_WIDTH, reg: float = DEFAULT_REG,
                max_iter: int = MAX_ITER, tokens: str = "words") -> RelevanceModels:
     """One model per collection at a fixed width and regularisation, on all training rows."""
-    checkpoint_root(training.sparkSession)
-    rows = LN.collapse_rows(training.withColumn("fold", F.lit(0)), tokens).checkpoint()
-    hashed = LN.hash_rows(rows, [width], tokens)
-    spaces = LN.fit_feature_spaces(rows, hashed, [width], 1, with_folds=False)
-    models = LN.train_logistic(spaces, [reg], ELASTIC_NET, max_iter)
-    chosen = models.intercepts.select("collection_id", "width", "reg",
-                                      F.lit(None).cast("double").alias("mean_auc"))
-    return RelevanceModels(
-        grid=chosen, chosen=chosen,
-        intercepts=models.intercepts.select("collection_id", "width", "b"),
-        weights=models.weights.select("collection_id", "width", "j", "beta"),
-        stats=models.stats.select("collection_id", "width", "j", "idf", "std"), fits=1)
+    rows = by_collection(training.select("collection_id", "label", tokens), "training")
+    fitted = for_each_collection(rows, relevance_pipeline(width, reg, max_iter, tokens).fit)
+    grid = [(cid, width, reg, None, True) for cid in fitted]
+    return RelevanceModels(training.sparkSession.createDataFrame(grid, GRID), fitted, 1)
 
 
 def score(models: RelevanceModels, docs: DataFrame, tokens: str = "words",
           key: str = "id") -> DataFrame:
-    """Prediction and P(relevant) for every row of ``docs`` in a modelled collection.
+    """Prediction and P(relevant) for every row of ``docs`` in a modelled collection."""
+    rows = by_collection(docs.select("collection_id", key, tokens), "scoring")
+    scored = rows.where("false").select("collection_id", key, F.lit(0.0).alias("probability"))
+    for cid, model in models.pipelines.items():
+        part = model.transform(rows.where(F.col("collection_id") == cid))
+        scored = scored.unionByName(part.select("collection_id", key,
+                                                vector_to_array("probability")[1].alias("probability")))
+    return scored.select("collection_id", key, (F.col("probability") > 0.5).cast("double").alias("prediction"),
+                         "probability")
 
-    Probabilities depend only on (collection, tokens), so each distinct token
-    list is scored once and joined back to its rows.
-    """
-    widths = models.chosen.select("collection_id", "width")
-    keyed = (docs.select("collection_id", tokens).distinct()
-             .join(F.broadcast(widths), "collection_id")
-             .withColumn("dk", F.xxhash64("collection_id", F.array_join(tokens, "\u0001"))))
-    # At most one value per grid width.
-    width_values = sorted(r[0] for r in widths.select("width").distinct().collect())
-    hashed = None
-    for width in width_values:
-        part = LN.hashed_terms(keyed.where(F.col("width") == width)
-                               .select("collection_id", "dk", tokens), int(width), tokens)
-        hashed = part if hashed is None else hashed.unionByName(part)
-    margin = keyed.join(models.intercepts, ["collection_id", "width"])
-    if hashed is not None:
-        z = (hashed.join(models.stats, ["collection_id", "width", "j"])
-             .select("collection_id", "dk", "width", "j",
-                     (F.col("tf") * F.col("idf") / F.col("std")).alias("z")))
-        dots = (z.join(models.weights, ["collection_id", "width", "j"])
-                .groupBy("collection_id", "dk").agg(F.sum(F.col("z") * F.col("beta")).alias("dot")))
-        margin = margin.join(dots, ["collection_id", "dk"], "left")
-    else:
-        margin = margin.withColumn("dot", F.lit(None).cast("double"))
-    probs = margin.select("collection_id", tokens, LN.probability(
-        F.col("b") + F.coalesce("dot", F.lit(0.0))).alias("probability"))
-    return (docs.join(probs, ["collection_id", tokens])
-            .select("collection_id", key, (F.col("probability") > 0.5).cast("double")
-                    .alias("prediction"), "probability"))
-
-
-def naive_bayes_auc(cv: CrossValidation, smoothing: float = 1.0) -> DataFrame:
-    """Mean validation AUC of multinomial naive Bayes on TF-IDF features, per width.
-
-    The class score difference is a linear function of the features, so it is
-    computed as one more set of coefficients per feature space.
-    """
-    members = cv.spaces.members
-    joined = cv.hashed.join(members, ["collection_id", "width", "rk"])
-    sizes = cv.spaces.sizes
-    idf = (joined.groupBy(*FS, "j").agg(F.sum("w").alias("df"))
-           .join(F.broadcast(sizes), FS)
-           .select(*FS, "j", F.log((F.col("W") + 1) / (F.col("df") + 1)).alias("idf")))
-    x = joined.join(idf, [*FS, "j"]).withColumn("x", F.col("tf") * F.col("idf"))
-    sums = (x.groupBy(*FS, "j").agg(
-        F.sum(F.when(F.col("label") == 1.0, F.col("w") * F.col("x")).otherwise(0.0)).alias("s1"),
-        F.sum(F.when(F.col("label") == 0.0, F.col("w") * F.col("x")).otherwise(0.0)).alias("s0")))
-    totals = sums.groupBy(*FS).agg(F.sum("s1").alias("t1"), F.sum("s0").alias("t0"))
-    priors = (members.groupBy(*FS).agg(
-        F.sum(F.when(F.col("label") == 1.0, F.col("w")).otherwise(0.0)).alias("w1"),
-        F.sum(F.when(F.col("label") == 0.0, F.col("w")).otherwise(0.0)).alias("w0")))
-    width = F.col("width").cast("double")
-    base = (totals.join(priors, FS).join(F.broadcast(sizes), FS).select(
-        *FS, (F.log(F.col("t0") + smoothing * width) - F.log(F.col("t1") + smoothing * width))
-        .alias("base"),
-        (F.log(F.col("w1") + smoothing) - F.log(F.col("w0") + smoothing)).alias("prior"),
-        F.log(F.col("W") + 1).alias("unseen_idf"))).checkpoint()
-    coef = sums.select(*FS, "j", (F.log(F.col("s1") + smoothing) - F.log(F.col("s0") + smoothing))
-                       .alias("d")).checkpoint()
-    held = cv.rows.select("collection_id", "rk", "label", "w", F.col("fold").alias("fold_out"))
-    entries = (cv.hashed.join(held.select("collection_id", "rk", "fold_out"), ["collection_id", "rk"])
-               .join(F.broadcast(base), FS)
-               .join(idf, [*FS, "j"], "left")
-               .join(coef, [*FS, "j"], "left"))
-    contribution = (F.col("tf") * F.coalesce("idf", "unseen_idf")
-                    * (F.coalesce("d", F.lit(0.0)) + F.col("base")))
-    dots = entries.groupBy(*FS, "rk").agg(F.sum(contribution).alias("dot"))
-    margins = (held.join(base, ["collection_id", "fold_out"])
-               .join(dots, [*FS, "rk"], "left")
-               .select(*FS, "rk", "label", "w",
-                       (F.col("prior") + F.coalesce("dot", F.lit(0.0))).alias("margin")))
-    fold_auc = weighted_auc(margins, FS)
-    return fold_auc.groupBy("collection_id", "width").agg(F.avg("auc").alias("mean_auc"))
-
-
-def _best(mean_auc: DataFrame, settings, family: str) -> DataFrame:
-    best = Window.partitionBy("collection_id").orderBy(F.desc("mean_auc"), "width", F.desc("reg"))
-    return (mean_auc.withColumn("_n", F.row_number().over(best)).where("_n = 1")
-            .select("collection_id", F.lit(family).alias("family"),
-                    settings.alias("best_settings"), "mean_auc"))
-
-
-def compare_families(training: DataFrame, widths=WIDTHS, regs=REG_PARAMS,
-                     folds: int = NUM_FOLDS, max_iter: int = MAX_ITER,
-                     logistic: RelevanceModels | None = None) -> DataFrame:
+
+def save(models: RelevanceModels, root: str) -> None:
+    """Write the models; those of other collections already under ``root`` stay."""
+    for cid, model in models.pipelines.items():
+        model.write().overwrite().save(f"{root}/pipelines/{cid}")
+    (models.grid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("collection_id").parquet(f"{root}/grid"))
+
+
+def load(spark: SparkSession, root: str) -> RelevanceModels:
+    grid = spark.read.schema(GRID).parquet(f"{root}/grid")
+    ids = [r[0] for r in grid.where("chosen").select("collection_id").collect()]  # catalog entries
+    return RelevanceModels(grid, {cid: PipelineModel.load(f"{root}/pipelines/{cid}") for cid in ids}, 0)
+
+
+def compare_families(training: DataFrame, logistic_grid: DataFrame, widths=WIDTHS, regs=REG_PARAMS,
+                     folds: int = NUM_FOLDS, tokens: str = "words") -> DataFrame:
     """Best mean AUC of logistic regression, naive Bayes and a linear SVM on the same folds."""
-    cv = prepare(training, widths, folds)
-    lr_grid = logistic.grid if logistic is not None else tune(training, widths, regs, folds,
-                                                               max_iter, cv=cv).grid
-    lr = lr_grid.select("collection_id", F.col("num_features").alias("width"),
-                        F.col("reg_param").alias("reg"), "mean_auc")
-    svm_models = LN.train_linear(cv.spaces, regs, 0.0, max_iter, "smooth_hinge")
-    svm = cross_validated_auc(cv, svm_models)
-    nb = naive_bayes_auc(cv).withColumn("reg", F.lit(1.0))
-    reg_text = F.concat(F.lit("num_features="), F.col("width").cast("string"),
-                        F.lit(", reg_param="), F.col("reg").cast("string"))
-    nb_text = F.concat(F.lit("num_features="), F.col("width").cast("string"),
-                       F.lit(", smoothing=1.0"))
-    return (_best(lr, reg_text, "logistic")
-            .unionByName(_best(nb, nb_text, "naive_bayes"))
-            .unionByName(_best(svm, reg_text, "linear_svm")))
+    svm_points = [(int(width), float(reg)) for width in widths for reg in regs]
+    bayes_points = [(int(width), 1.0) for width in widths]
+
+    def compare(rows: DataFrame):
+        for family, classifier, points, name in (("naive_bayes", naive_bayes, bayes_points, "smoothing"),
+                                                 ("linear_svm", linear_svm, svm_points, "reg_param")):
+            means = cross_validated_auc(rows, classifier, points, folds, tokens)
+            width, setting = points[best_point(means)]
+            yield family, f"num_features={width}, {name}={setting}", max(means)
+
+    folded = assign_folds(training).select("collection_id", "label", "fold", tokens)
+    found = for_each_collection(by_collection(folded, "training"), lambda rows: list(compare(rows)))
+    others = training.sparkSession.createDataFrame(
+        [(cid, *best) for cid, rows in found.items() for best in rows],
+        "collection_id string, family string, best_settings string, mean_auc double")
+    settings = F.format_string("num_features=%d, reg_param=%s", "num_features", F.col("reg_param").cast("string"))
+    return logistic_grid.where("chosen").select(
+        "collection_id", F.lit("logistic").alias("family"), settings.alias("best_settings"), "mean_auc").unionByName(others)

@@ -113,17 +113,6 @@ def training_job(spark: SparkSession, catalog: DataFrame, lines: DataFrame, out:
     return root
 
 
-def save_models(models: RV.RelevanceModels, root: str) -> None:
-    for name in ("grid", "chosen", "intercepts", "weights", "stats"):
-        getattr(models, name).write.mode("overwrite").parquet(f"{root}/{name}")
-
-
-def load_models(spark: SparkSession, root: str) -> RV.RelevanceModels:
-    parts = {name: spark.read.parquet(f"{root}/{name}")
-             for name in ("grid", "chosen", "intercepts", "weights", "stats")}
-    return RV.RelevanceModels(fits=0, **parts)
-
-
 def predict_job(spark: SparkSession, catalog: DataFrame, lines: DataFrame, out: str,
                 run_id: str, stamp: str) -> str:
     """Phase two: tune, refit and score every trainable collection; one score file each."""
@@ -139,17 +128,16 @@ def predict_job(spark: SparkSession, catalog: DataFrame, lines: DataFrame, out:
     training = pending(spark, training.join(F.broadcast(trainable), "collection_id", "left_semi"),
                        root).checkpoint()
     models = RV.tune(training)
-    save_models(models, f"{out}/models/run_id={run_id}")
-    with_row = training.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    judged = (RV.score(models, with_row.select("collection_id", "row", "words"), key="row")
-              .join(with_row.select("collection_id", "row", "label"), ["collection_id", "row"]))
+    RV.save(models, f"{out}/models/run_id={run_id}")
+    judged = RV.score(models, training, key="label")
     (judged.groupBy("collection_id")
      .agg(F.count(F.lit(1)).alias("training_rows"),
           F.count_if(F.col("prediction") != F.col("label")).alias("wrong"))
      .join(posts.groupBy("collection_id").agg(F.count(F.lit(1)).alias("posts")), "collection_id")
      .withColumn("error_over_training", F.col("wrong") / F.col("training_rows"))
      .withColumn("error_over_collection", F.col("wrong") / F.col("posts"))
-     .write.mode("overwrite").parquet(f"{reports}/training_error"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("collection_id").parquet(f"{reports}/training_error"))
     scored = RV.score(models, posts.select("collection_id", "id", "words"))
     named = (scored.join(F.broadcast(catalog.select("collection_id", "name")), "collection_id")
              .withColumn("file", file_name(stamp))

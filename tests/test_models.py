@@ -1,9 +1,7 @@
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
-from relevo.operators import linear as LN
+from relevo.operators import hashing as H
 from relevo.plans import labels, models as Q
 from tests.oracle import assert_same, duck
 
@@ -17,7 +15,7 @@ def test_hashing_matches_mllib(spark, sf001):
     from pyspark.ml.functions import vector_to_array
     posts = labels.scoring_input(spark, sf001).limit(200)
     ours = {r["id"]: (list(r["indices"]), list(r["values"]))
-            for r in LN.hashed_vectors(posts, 1000).collect()}
+            for r in H.hashed_vectors(posts, 1000).collect()}
     tf = HashingTF(inputCol="words", outputCol="v", numFeatures=1000).transform(posts)
     for r in tf.select("id", vector_to_array("v").alias("a")).collect():
         dense = r["a"]
@@ -26,7 +24,7 @@ def test_hashing_matches_mllib(spark, sf001):
 
 
 def test_hashing_laws(spark, sf001):
-    got = LN.hashed_vectors(labels.scoring_input(spark, sf001), 262144)
+    got = H.hashed_vectors(labels.scoring_input(spark, sf001), 262144)
     for r in got.limit(500).collect():
         assert sum(r["values"]) == len(r["words"])
         assert list(r["indices"]) == sorted(r["indices"])
@@ -75,24 +73,22 @@ def test_training_error_consistent(spark, sf001):
         assert r["posts"] >= r["training_rows"] - 0 or r["posts"] > 0
 
 
-def test_objective_decreases(spark, sf001):
-    """Each step of the solver lowers the penalised loss of every model."""
-    from relevo.operators.model import assign_folds
-    training = Q.trainable_training(spark, sf001).where(F.col("collection_id") == "139")
-    rows = LN.collapse_rows(assign_folds(training)).checkpoint()
-    hashed = LN.hash_rows(rows, [100])
-    spaces = LN.fit_feature_spaces(rows, hashed, [100], 5, with_folds=False)
-    values = []
-    for iters in (1, 3, 6):
-        m = LN.train_logistic(spaces, [0.1], 0.8, iters)
-        mg = LN.margins(spaces.entries, spaces.members, m.intercepts, m.weights).collect()
-        W = sum(r["w"] for r in mg)
-        loss = sum(r["w"] * math.log1p(math.exp(-(1 if r["label"] == 1 else -1) * r["margin"]))
-                   for r in mg) / W
-        betas = [r["beta"] for r in m.weights.collect()]
-        pen = 0.1 * (0.2 / 2 * sum(b * b for b in betas) + 0.8 * sum(abs(b) for b in betas))
-        values.append(loss + pen)
-    assert values[0] > values[1] > values[2]
+def test_models_match_a_plain_pipeline(spark, sf001):
+    """The refitted model of a collection is the one that a plain MLlib pipeline gives."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import IDF, HashingTF
+    from pyspark.ml.functions import vector_to_array
+    chosen = Q.cross_validate(spark, sf001).orderBy("collection_id").first()
+    rows = Q.trainable_training(spark, sf001).where(F.col("collection_id") == chosen["collection_id"])
+    plain = Pipeline(stages=[
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=chosen["num_features"]), IDF(inputCol="tf", outputCol="features"),
+        LogisticRegression(regParam=chosen["reg_param"], elasticNetParam=0.8, maxIter=10)]).fit(rows)
+    expected = plain.transform(rows).select("id", "words", vector_to_array("probability")[1].alias("p")).distinct()
+    got = Q.predict_relevance(spark, sf001).where(F.col("collection_id") == chosen["collection_id"])
+    both = expected.join(got.select("id", "probability").distinct(), "id").groupBy("id", "words").agg(
+        F.min(F.abs(F.col("p") - F.col("probability"))).alias("d"))
+    assert both.count() > 0 and both.where("d > 1e-6").isEmpty()
 
 
 def test_held_out_auc_beats_chance_on_planted_topic(spark):
