@@ -2,7 +2,9 @@
 
 Pages of one site share menus, boxes and notices.  Every element subtree of a page is
 hashed; Spark counts on how many pages of a host each subtree stands, and subtrees that
-recur on many of them are deleted.  What is no article by its own mark-up (navigation,
+recur on many of them are deleted.  Pages with the same article, or without one the same
+text, count as one page, so that copies do not turn content into a template; what holds an
+article or the whole body is never one.  What is no article by its own mark-up (navigation,
 adverts, forms, scripts, comments of readers) goes as well.  If a page marks its article,
 only that is read, and recurring paragraphs inside it stay, as they are part of the text.
 
@@ -47,6 +49,7 @@ DROPPED_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb
                           "cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice notices "
                           "pagination popup promo related search share sharing sidebar social sponsor sponsored "
                           "subscribe toolbar widget".split())
+WHOLE = frozenset("article body html main".split())  # hold all of a text
 PARAGRAPHS = frozenset("article blockquote body dd dt h1 h2 h3 h4 h5 h6 html li main p pre td th tr".split())
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main "
                              "nav ol p pre section table ul".split())
@@ -60,6 +63,7 @@ class Element:
     article: bool
     parts: list = field(default_factory=list)  # texts and elements in page order
     digest: int = 0
+    whole: bool = False  # is or holds an article or the body
 
 
 def _is_dropped(tag: str, attributes: str, article: bool) -> bool:
@@ -135,19 +139,26 @@ def _walk(root: Element) -> list[Element]:
 
 
 def subtrees(root: Element) -> set[int]:
-    """Hashes of the subtrees that may be templates: with text, and no paragraph of an article."""
+    """Hashes of the subtrees that may be templates: with text, no paragraph of an article, and not around one."""
     found = set()
     for node in reversed(_walk(root)):
+        node.whole = node.tag in WHOLE or any(type(p) is Element and p.whole for p in node.parts)
         parts = [p.strip() if type(p) is str else f"{p.tag}:{p.digest}" for p in node.parts
                  if (p.digest if type(p) is Element else p.strip())]
         if parts:
             value = xxhash.xxh64_intdigest("\x1f".join([node.tag, *parts])) >> 1 or 1
             node.digest = value
-            if node.parent is not None and node.tag not in INLINE and not (node.article and node.tag in PARAGRAPHS):
+            if node.parent is not None and node.tag not in INLINE and not (node.whole or node.article and node.tag in PARAGRAPHS):
                 found.add(value)
     return found
 
 
+def identity(root: Element) -> int:
+    """The same number for pages with the same articles, or without any, the same text; call ``subtrees`` first."""
+    articles = [n.digest for n in _walk(root) if n.article and not n.parent.article and n.digest]
+    return xxhash.xxh64_intdigest(repr(articles or root.digest)) >> 1
+
+
 def main_text(root: Element, templates: frozenset[int]) -> str:
     """Text of the page without the given subtrees; call ``subtrees`` first, which hashes them."""
     nodes = _walk(root)
@@ -157,7 +168,7 @@ def main_text(root: Element, templates: frozenset[int]) -> str:
         part = left.pop()
         if type(part) is str:
             texts.append(part)
-        elif not (part.dropped or part.digest in templates and not (part.article and part.tag in PARAGRAPHS)):
+        elif not (part.dropped or part.digest in templates and not (part.whole or part.article and part.tag in PARAGRAPHS)):
             gap = "" if part.tag in INLINE else " "
             inside = [p for p in part.parts if type(p) is Element or part.article or not only_article]
             left += [gap, *reversed(inside), gap]
@@ -168,12 +179,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every page."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [list(subtrees(parse(page))) if page else [] for page in batch.column("html").to_pylist()]
-            yield pa.record_batch({"host": batch.column("host"), "subtrees": pa.array(rows, pa.list_(pa.int64()))})
+            pages, rows = [], []
+            for page in batch.column("html").to_pylist():
+                root = parse(page or "")
+                rows.append(sorted(subtrees(root)))
+                pages.append(identity(root))
+            yield pa.record_batch({"host": batch.column("host"), "page": pa.array(pages, pa.int64()), "subtrees": pa.array(rows, pa.list_(pa.int64()))})
 
     sited = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
     # the page itself counts as subtree 0, so that one count gives the pages of the host, too
-    counts = (sited.where("host <> ''").select("host", "html").mapInArrow(hashed, "host string, subtrees array<long>")
+    counts = (sited.where("host <> ''").select("host", "html").mapInArrow(hashed, "host string, page long, subtrees array<long>")
+              .groupBy("host", "page").agg(F.min("subtrees").alias("subtrees"))
               .select("host", F.explode(F.concat(F.array(F.lit(0).cast("long")), "subtrees")).alias("subtree"))
               .groupBy("host", "subtree").count().where(F.col("count") >= MIN_PAGES))
     counts = tables.written(counts, "subtrees")

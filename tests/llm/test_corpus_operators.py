@@ -245,6 +245,14 @@ def test_page_text(spark):
     assert found == {i: f"Text number {i} end" for i in range(8)} | {8: "T deep", 9: ""}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    marked = "<html><body><div class=box>Menu {}</div><div><article><div>The whole story</div></article></div></body></html>"
+    plain = "<html><body><div>Only these words</div></body></html>"
+    pages = [(i, f"http://a.org/?q={i}", marked.format(i)) for i in range(8)] + [(i, f"http://b.org/?q={i}", plain) for i in range(8, 16)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: "The whole story" if i < 8 else "Only these words" for i in range(16)}
+
+
 def test_aliases_share_decisions(spark):
     pages = [(1, "http://x.net/a", '<link rel="canonical" href="/b">'), (2, "http://x.net/b", None),
              (3, "http://y.net/q?z=1", "<META content='0;URL=http://q.com/de/1' http-equiv=refresh>"),
