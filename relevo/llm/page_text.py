@@ -2,7 +2,8 @@
 
 Pages of one site share menus, boxes and notices.  Every element subtree of a page is
 hashed; Spark counts on how many pages of a host each subtree stands, and subtrees that
-recur on many of them are deleted.  Pages with the same article, or without one the same
+recur on many of them are deleted.  As sections and languages of a large host have menus of
+their own, the pages of each are counted for themselves, too.  Pages with the same article, or without one the same
 text, count as one page, so that copies do not turn content into a template; what holds an
 article or the whole body is never one.  What is no article by its own mark-up (navigation,
 adverts, forms, scripts, comments of readers) goes as well.  If a page marks its article,
@@ -23,15 +24,16 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relevo.llm import tables
-from relevo.llm.url_filter import host_of
+from relevo.llm.url_filter import host_of, path_of
 from relevo.operators.sizing import bounded_broadcast
 
 MIN_PAGES = 5  # a template stands on at least so many pages of its host
-MIN_SHARE = 0.5  # and on at least this share of them
+MIN_SHARE = 0.5  # and on at least this share of them, or of the pages of a section or language
+MIN_GROUP = 20  # pages of a section or language that is judged for itself; fewer may share content
 
 _TAG = re.compile(r"""<(?:!--|[!?][^>]*+>|(/?)([A-Za-z][^\s/><]*+)((?:[^>"'<]++|"[^"<]*+"|'[^'<]*+'|["'])*+)>?)""")
 _WORDS = re.compile(r"[a-z0-9]+")
@@ -175,6 +177,14 @@ def main_text(root: Element, templates: frozenset[int]) -> str:
     return " ".join("".join(texts).split())
 
 
+def page_groups(url: Column, page: Column) -> Column:
+    """The groups of pages that share templates: the host, its section (first folder) and its language; none without a host."""
+    host = F.nullif(host_of(url), F.lit(""))
+    section = F.nullif(F.regexp_extract(path_of(url), "^/[^/]+/", 0), F.lit(""))
+    language = F.nullif(F.lower(F.regexp_extract(page, r"""(?i)<html\s[^>]*?\blang\s*=\s*["']?([a-z]+)""", 1)), F.lit(""))
+    return F.array_compact(F.array(host, F.concat(host, section), F.concat(host, F.lit("?"), language)))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every page."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,18 +194,22 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 root = parse(page or "")
                 rows.append(sorted(subtrees(root)))
                 pages.append(identity(root))
-            yield pa.record_batch({"host": batch.column("host"), "page": pa.array(pages, pa.int64()), "subtrees": pa.array(rows, pa.list_(pa.int64()))})
-
-    sited = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
-    # the page itself counts as subtree 0, so that one count gives the pages of the host, too
-    counts = (sited.where("host <> ''").select("host", "html").mapInArrow(hashed, "host string, page long, subtrees array<long>")
-              .groupBy("host", "page").agg(F.min("subtrees").alias("subtrees"))
-              .select("host", F.explode(F.concat(F.array(F.lit(0).cast("long")), "subtrees")).alias("subtree"))
-              .groupBy("host", "subtree").count().where(F.col("count") >= MIN_PAGES))
+            yield pa.record_batch({"groups": batch.column("groups"), "page": pa.array(pages, pa.int64()), "subtrees": pa.array(rows, pa.list_(pa.int64()))})
+
+    sited = pages.select("page_id", "url", page_groups(F.col("url"), F.col("html")).alias("groups"), "html")
+    # the page itself counts as subtree 0, so that one count gives the pages of the group, too
+    counts = (sited.where(F.size("groups") > 0).select("groups", "html").mapInArrow(hashed, "groups array<string>, page long, subtrees array<long>")
+              .select(F.explode("groups").alias("group"), "page", "subtrees").groupBy("group", "page").agg(F.min("subtrees").alias("subtrees"))
+              .select("group", F.explode(F.concat(F.array(F.lit(0).cast("long")), "subtrees")).alias("subtree"))
+              .groupBy("group", "subtree").count().where(F.col("count") >= MIN_PAGES))
     counts = tables.written(counts, "subtrees")
-    sizes = counts.where("subtree = 0").select("host", F.col("count").alias("pages"))
-    templates = (counts.where("subtree <> 0").join(bounded_broadcast(sizes), "host")
-                 .where(F.col("count") >= MIN_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list("subtree").alias("templates")))
+    sizes = (counts.where("subtree = 0").select("group", F.col("count").alias("pages"))
+             .where(~F.col("group").rlike("[/?]") | (F.col("pages") >= MIN_GROUP)))
+    known = (counts.where("subtree <> 0").join(bounded_broadcast(sizes), "group")
+             .where(F.col("count") >= MIN_SHARE * F.col("pages")).groupBy("group").agg(F.collect_set("subtree").alias("templates")))
+    known = tables.written(known, "known")
+    templates = (sited.select("groups").distinct().select("groups", F.explode("groups").alias("group")).join(bounded_broadcast(known), "group")
+                 .groupBy("groups").agg(F.array_distinct(F.flatten(F.collect_list("templates"))).alias("templates")))
     templates = tables.written(templates, "templates")
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +222,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 texts.append(main_text(root, frozenset(known or ())))
             yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
 
-    return sited.join(bounded_broadcast(templates), "host", "left").select(
+    return sited.join(bounded_broadcast(templates), "groups", "left").select(
         F.col("page_id").cast("long"), "url", "html", "templates").mapInArrow(extracted, "page_id long, url string, text string")
 
 

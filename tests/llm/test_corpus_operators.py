@@ -253,6 +253,13 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert found == {i: "The whole story" if i < 8 else "Only these words" for i in range(16)}
 
 
+def test_menus_of_a_section_or_language_are_templates(spark):
+    pages = [(i, f"http://a.org/{'de/' if i < 20 else ''}{i}", f"<html{' lang=fr' if i >= 80 else ''}><body>"
+              f"{'<div>Start Waren</div>' if i < 20 else '<div>Accueil</div>' if i >= 80 else ''}<p>Text {i}</p></body></html>") for i in range(100)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Text {i}" for i in range(100)}
+
+
 def test_aliases_share_decisions(spark):
     pages = [(1, "http://x.net/a", '<link rel="canonical" href="/b">'), (2, "http://x.net/b", None),
              (3, "http://y.net/q?z=1", "<META content='0;URL=http://q.com/de/1' http-equiv=refresh>"),
