@@ -68,9 +68,10 @@ def contained_items(documents: DataFrame, items: DataFrame, containment: float =
 
 
 def without_benchmark(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    leaked = tables.written(contained_items(documents, items).select("doc_id").distinct(), "leaked")
-    return documents.join(bounded_broadcast(leaked), "doc_id", "left_anti").select(documents.columns)
+    """The documents that hold no benchmark item; those without an id are searched, too."""
+    keyed = documents.select(tables.row_key().alias("doc_id"), "text")
+    leaked = tables.written(contained_items(keyed, items).select(F.col("doc_id").alias("_row")).distinct(), "leaked")
+    return documents.withColumn("_row", tables.row_key()).join(bounded_broadcast(leaked), "_row", "left_anti").select(documents.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -284,14 +284,17 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
 
 
 def without_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each class, that with the smallest id; rows without an id stay."""
-    classes = tables.written(duplicate_classes(documents), "classes")
-    others = bounded_broadcast(classes.where("class_id <> doc_id").select("doc_id"))
-    kept = documents.join(others, "doc_id", "left_anti").select(documents.columns)
-    # rows that share an id are copies, too: one of them stays
-    again = tables.written(documents.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "again")
-    once = kept.join(bounded_broadcast(again), "doc_id", "left_anti").select(documents.columns)
-    return once.unionByName(kept.join(bounded_broadcast(again), "doc_id").select(documents.columns).dropDuplicates(["doc_id"]))
+    """One document of each class, that with the smallest id; texts without an id come after all others."""
+    # a missing id is replaced by a large number made from the text; texts without words have none, and stay
+    made = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62))
+    keyed = documents.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), made))
+    classes = tables.written(duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text")), "classes")
+    others = bounded_broadcast(classes.where("class_id <> doc_id").select(F.col("doc_id").alias("_key")))
+    kept = keyed.join(others, "_key", "left_anti").select(keyed.columns)
+    # rows that share a key are copies, too: one of them stays
+    again = tables.written(keyed.groupBy("_key").count().where("count > 1 and _key is not null").select("_key"), "again")
+    once = kept.join(bounded_broadcast(again), "_key", "left_anti").select(documents.columns)
+    return once.unionByName(kept.join(bounded_broadcast(again), "_key").dropDuplicates(["_key"]).select(documents.columns))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def _pattern(text: str, start: int) -> str | None:
 
 
 def find_spans(documents: DataFrame) -> DataFrame:
-    """doc_id and spans of every document: the entities, then the tokens that may be identifiers (kind 4)."""
+    """doc_id, row key and spans of every document: the entities, then the tokens that may be identifiers (kind 4)."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -121,11 +121,12 @@ def find_spans(documents: DataFrame) -> DataFrame:
                     if not any(a < end and start < b for a, b in taken) and (pattern := _pattern(text, start)):
                         spans.append(dict(start=start, end=end, kind=4, token=text[start:end], pattern=pattern))
                 rows.append(spans)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "spans": pa.array(rows, pa.list_(pa.struct(
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "row": batch.column("row"), "spans": pa.array(rows, pa.list_(pa.struct(
                 [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32()), ("token", pa.string()),
                  ("pattern", pa.string())])))})
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(found, f"doc_id long, spans array<{SPAN}>")
+    return documents.select(F.col("doc_id").cast("long"), tables.row_key().alias("row"), "text").mapInArrow(
+        found, f"doc_id long, row long, spans array<{SPAN}>")
 
 
 def trusted_patterns(spans: DataFrame) -> DataFrame:
@@ -149,26 +150,26 @@ def trusted_patterns(spans: DataFrame) -> DataFrame:
 
 
 def extract(documents: DataFrame) -> DataFrame:
-    """doc_id and spans (start, end, kind name) of every document: entities and learned identifiers."""
+    """doc_id, row key and spans (start, end, kind name) of every document: entities and learned identifiers."""
     found = tables.written(find_spans(documents), "spans")
-    # equal ids may stand for different texts, so each row keeps a key of its own
+    # equal ids may stand for different texts, and ids may be missing, so each row has a key of its own
     maybe = found.where(F.exists("spans", lambda s: s.kind == 4)).select(
-        "doc_id", F.inline(F.filter("spans", lambda s: s.kind == 4)))
+        "row", F.inline(F.filter("spans", lambda s: s.kind == 4)))
     learned = (maybe.join(trusted_patterns(found.select(F.inline("spans"))), "pattern")
-               .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "token")).alias("learned")))
+               .groupBy("row").agg(F.collect_set(F.struct("start", "end", "token")).alias("learned")))
     names = F.array(*[F.lit(k) for k in KINDS])
 
     def keep(s: Column) -> Column:
         same = F.struct(s.start.alias("start"), s.end.alias("end"), s.token.alias("token"))
         return (s.kind < 4) | F.coalesce(F.array_contains("learned", same), F.lit(False))
 
-    return found.join(learned, "doc_id", "left").select("doc_id", F.transform(F.filter("spans", keep), lambda s: F.struct(
+    return found.join(learned, "row", "left").select("doc_id", "row", F.transform(F.filter("spans", keep), lambda s: F.struct(
         s.start.alias("start"), s.end.alias("end"), names[s.kind].alias("kind"), s.kind.alias("rank"))).alias("spans"))
 
 
 def redact(documents: DataFrame) -> DataFrame:
     """The documents with every span of personal data replaced by its kind in angle brackets."""
-    spans = extract(documents).where(F.size("spans") > 0).groupBy("doc_id").agg(
+    spans = extract(documents).where(F.size("spans") > 0).groupBy(F.col("row").alias("_row")).agg(
         F.array_distinct(F.flatten(F.collect_set("spans"))).alias("_spans"))
 
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +187,7 @@ def redact(documents: DataFrame) -> DataFrame:
             yield pa.record_batch(columns | {"text": pa.array(texts, pa.string())})
 
     spans = bounded_broadcast(tables.written(spans, "redacted"))
-    return documents.join(spans, "doc_id", "left").select(*documents.columns, "_spans").mapInArrow(replaced, documents.schema)
+    return documents.withColumn("_row", tables.row_key()).join(spans, "_row", "left").select(*documents.columns, "_spans").mapInArrow(replaced, documents.schema)
 
 
 def _listed(spans: Column) -> Column:

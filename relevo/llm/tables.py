@@ -24,6 +24,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """A key for the rows of a table of documents: equal ids with different texts differ, and so do texts without an id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def uniform(seed: int, *keys: Column) -> Column:
     """A number in [0, 1) that depends on the seed and the keys alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / F.lit(float(1 << 53))

@@ -206,6 +206,21 @@ def test_benchmark_items_in_long_documents(spark, documents, rows):
     assert [(r.item_id, r.containment) for r in found] == [(1, 1.0)]
 
 
+def test_documents_without_an_id_are_treated(spark):
+    rng = random.Random(8)
+    item, other = prose(rng, 40), prose(rng, 60)
+    texts = [(None, "write to a.b@c.org"), (None, other), (None, other), (None, ""), (None, None), (None, "x " + item), (1, other)]  # made up for the test
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+
+    def left(found):
+        return sorted((tuple(r) for r in found.collect()), key=str)
+
+    assert left(personal_data.redact(documents)) == sorted([(None, "write to <email>"), *texts[1:]], key=str)
+    assert left(near_duplicates.without_duplicates(documents)) == sorted([texts[0], *texts[3:]], key=str)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert left(decontamination.without_benchmark(documents, items)) == sorted([*texts[:5], texts[6]], key=str)
+
+
 def test_flow_serves_overlapping_sources():
     # b's own documents are few: it is served from the shared ones, and a from its own
     taken = source_mix.route({("a",): 100, ("a", "b"): 100, ("b",): 10}, {"a": 100.0, "b": 110.0})
