@@ -89,6 +89,18 @@ def test_near_duplicates_group_copies(spark):
     assert len({r["group_id"] for r in got}) == 1 and all(r["group_size"] == 3 for r in got)
 
 
+def test_near_duplicates_of_members_are_found(spark):
+    """Every post that is like another is returned, also where the other one has joined a third."""
+    from relevo.operators.near_duplicates import near_duplicate_groups
+    # a window of 20 words that moves on by 2: neighbours have a similarity of 18/22, others less than 0.8
+    sets = {(c, i): [f"{c}{k}" for k in range(2 * i, 2 * i + 20)] for c in range(12) for i in range(3)}
+    df = spark.createDataFrame([("c", f"{c}-{i}", words) for (c, i), words in sets.items()],
+                               "collection_id string, id string, basket array<string>")
+    got = near_duplicate_groups(df).collect()
+    assert sorted(r["id"] for r in got) == sorted(f"{c}-{i}" for c, i in sets)
+    assert {r["links"] for r in got if r["group_size"] == 1} == {1}
+
+
 def test_near_duplicates_on_tables(spark, sf001):
     got = Q.near_duplicate_posts(spark, sf001)
     sizes = got.groupBy("collection_id", "group_id").agg(F.count("*").alias("n"), F.first("group_size").alias("s"))
