@@ -7,7 +7,7 @@ string the one with the smallest hash is its anchor, and equal strings have equa
 
 1. Anchors that only one document has are dropped; the others are told to their documents.
 2. What stands around the remaining anchors goes to the tasks that own the anchors.  There
-   all strings are sorted deep-shallow: by multikey quicksort to a depth of ``SHALLOW`` bytes,
+   all strings are sorted deep-shallow: eight bytes at a time to a depth of ``SHALLOW`` bytes,
    and by blind tries where longer prefixes are shared.  Equal strings become neighbours, and
    the smallest id among them decides.
 3. Each document gets its spans, which are cut out together.
@@ -247,7 +247,7 @@ def deep_shallow(strings: np.ndarray) -> np.ndarray:
     """Rank of each row of a byte matrix in lexicographic order; equal rows have equal ranks."""
     count, length = strings.shape
     order, group = np.arange(count), np.zeros(count, np.int64)
-    for depth in range(0, SHALLOW, 8):  # multikey quicksort with characters of eight bytes
+    for depth in range(0, SHALLOW, 8):  # all groups of equal beginnings are sorted at once by their next eight bytes
         character = np.ascontiguousarray(strings[:, depth:depth + 8]).view(">u8").ravel().astype(np.uint64)[order]
         turn = np.lexsort((character, group))
         order, character, group = order[turn], character[turn], group[turn]
