@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from relevo.functions.text import uniform_hash
 from relevo.operators.posts import flag_positives
+from relevo.operators.ranking import top_k
 
 NEGATIVE_SEED = 12345
 AUDIT_SEED = 99
@@ -67,6 +68,14 @@ def training_set(posts: DataFrame, catalog: DataFrame, seed: int = NEGATIVE_SEED
     return positives(flagged).unionByName(negatives)
 
 
+def audit_sample(training: DataFrame, n: int = 20, seed: int = AUDIT_SEED) -> DataFrame:
+    """Per collection and class, the first n distinct training posts by u(seed, id)."""
+    rows = training.select("collection_id", "label", "id", "text").distinct()
+    ranked = top_k(rows.withColumn("u", uniform_hash(seed, F.col("id"))), ["collection_id", "label"],
+                   [F.asc("u"), F.asc("id"), F.asc("text")], n, "draw_rank")
+    return ranked.select("collection_id", "label", "draw_rank", "id", "text")
+
+
 def class_counts(training: DataFrame) -> DataFrame:
     """Per collection: training rows and distinct ids of each class."""
     return training.groupBy("collection_id").agg(

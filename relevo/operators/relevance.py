@@ -28,6 +28,7 @@ from relevo.operators.metrics import exact_auc
 from relevo.operators.model import (DEFAULT_REG, DEFAULT_WIDTH, ELASTIC_NET, MAX_ITER,
                                     NUM_FOLDS, REG_PARAMS, WIDTHS, assign_folds)
 from relevo.session import scratch_path
+from relevo.sinks.files import exists
 
 COLLECTIONS_AT_ONCE = 8
 GRID = "collection_id string, num_features int, reg_param double, mean_auc double, chosen boolean"
@@ -48,7 +49,7 @@ class RelevanceModels:
 def by_collection(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written with a folder for each collection; a large collection spreads over many files."""
     path = scratch_path(rows.sparkSession, name)
-    spread = rows.repartitionByRange("collection_id", F.rand(1))
+    spread = rows.repartitionByRange("collection_id", F.xxhash64(*rows.columns))
     spread.write.partitionBy("collection_id").parquet(path)
     fields = [f for f in rows.schema if f.name != "collection_id"]
     schema = T.StructType([*fields, rows.schema["collection_id"]])
@@ -159,18 +160,26 @@ def score(models: RelevanceModels, docs: DataFrame, tokens: str = "words",
                          "probability")
 
 
+def _side_by_side(spark: SparkSession, task, items) -> list:
+    with ThreadPool(COLLECTIONS_AT_ONCE) as pool:
+        return pool.map(inheritable_thread_target(spark)(task), items, chunksize=1)
+
+
 def save(models: RelevanceModels, root: str) -> None:
     """Write the models; those of other collections already under ``root`` stay."""
-    for cid, model in models.pipelines.items():
-        model.write().overwrite().save(f"{root}/pipelines/{cid}")
+    _side_by_side(models.grid.sparkSession, lambda m: m[1].write().overwrite().save(f"{root}/pipelines/{m[0]}"), models.pipelines.items())
     (models.grid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("collection_id").parquet(f"{root}/grid"))
 
 
-def load(spark: SparkSession, root: str) -> RelevanceModels:
-    grid = spark.read.schema(GRID).parquet(f"{root}/grid")
-    ids = [r[0] for r in grid.where("chosen").select("collection_id").collect()]  # catalog entries
-    return RelevanceModels(grid, {cid: PipelineModel.load(f"{root}/pipelines/{cid}") for cid in ids}, 0)
+def load(spark: SparkSession, root: str, folds: int = NUM_FOLDS) -> RelevanceModels:
+    """The models saved under ``root``; none if nothing was trained."""
+    if not exists(spark, f"{root}/grid"):
+        return RelevanceModels(spark.createDataFrame([], GRID), {}, 0)
+    grid = spark.read.schema(GRID).parquet(f"{root}/grid").select("collection_id", "num_features", "reg_param", "mean_auc", "chosen")
+    points = dict(grid.groupBy("collection_id").count().collect())  # catalog entries
+    pipelines = _side_by_side(spark, lambda cid: (cid, PipelineModel.load(f"{root}/pipelines/{cid}")), sorted(points))
+    return RelevanceModels(grid, dict(pipelines), max(points.values()) * folds + 1)
 
 
 def compare_families(training: DataFrame, logistic_grid: DataFrame, widths=WIDTHS, regs=REG_PARAMS,

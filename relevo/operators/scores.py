@@ -172,6 +172,14 @@ def publish(store: DataFrame, new_scores: DataFrame, published_at=None) -> DataF
         F.col("s.tags").alias("tags"))
 
 
+def changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Scored rows of ``new`` that ``old`` lacks or gives another relevance."""
+    before = old.select(F.col("row_key").alias("_key"), F.col("relevance").alias("old_relevance"))
+    return (new.join(before, F.col("row_key") == F.col("_key"), "left")
+            .where(F.col("relevance").isNotNull() & (F.col("_key").isNull() | ~F.col("relevance").eqNullSafe(F.col("old_relevance"))))
+            .select("row_key", F.col("_key").isNull().alias("is_new"), "old_relevance", "relevance"))
+
+
 def coverage(store: DataFrame) -> DataFrame:
     """Per collection of the store: rows, scored rows, share, runs and mean relevance."""
     agg = store.groupBy("collection_id").agg(

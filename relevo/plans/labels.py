@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relevo.functions.text import (ENGLISH_STOP_WORDS, STRIP_PATTERN, SQL_STOP_LIST,
-                                   sql_strip, sql_uniform_hash, uniform_hash)
+                                   sql_strip, sql_uniform_hash)
 from relevo.operators import labeling as LB
 from relevo.operators.posts import flag_positives
-from relevo.operators.ranking import top_k
 from relevo.plans import inputs
 from relevo.plans.posts import POSITIVE_SQL, POSTS_SQL_CTE
 from relevo.sources.lines import FOLDER_ID, tag_folders
@@ -112,12 +111,6 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return LB.training_set(inputs.posts(spark, data_dir), inputs.catalog(spark, data_dir))
 
 
-def label_collections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every collection's training set: pattern positives plus sampled negatives."""
-    return training_set(spark, data_dir).select(
-        "collection_id", "id", "text", "words", "filtered", "label")
-
-
 LABEL_COLLECTIONS_SQL = f"WITH {LABELS_SQL_CTE} SELECT * FROM training"
 
 
@@ -216,11 +209,7 @@ GROUP BY w.collection_id, w.position, w.word, w.folded_word
 def audit_sample(spark: SparkSession, data_dir: str, n: int = 20,
                  seed: int = LB.AUDIT_SEED) -> DataFrame:
     """Per collection and class, the first n distinct training posts by u(seed, id)."""
-    rows = training_set(spark, data_dir).select("collection_id", "label", "id", "text").distinct()
-    ranked = top_k(rows.withColumn("u", uniform_hash(seed, F.col("id"))),
-                   ["collection_id", "label"], [F.asc("u"), F.asc("id"), F.asc("text")], n,
-                   "draw_rank")
-    return ranked.select("collection_id", "label", "draw_rank", "id", "text")
+    return LB.audit_sample(training_set(spark, data_dir), n, seed)
 
 
 AUDIT_SAMPLE_SQL = f"""

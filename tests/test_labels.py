@@ -1,6 +1,7 @@
 import pytest
 
 from relevo.plans import labels as Q
+from relevo.plans import runs
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -9,7 +10,7 @@ CASES = [
     (Q.positive_fraction, Q.POSITIVE_FRACTION_SQL),
     (Q.sample_negatives, Q.SAMPLE_NEGATIVES_SQL),
     (Q.balanced_negatives, Q.BALANCED_NEGATIVES_SQL),
-    (Q.label_collections, Q.LABEL_COLLECTIONS_SQL),
+    (runs.label_collections, Q.LABEL_COLLECTIONS_SQL),
     (Q.scoring_input, Q.SCORING_INPUT_SQL),
     (Q.untrainable_collections, Q.UNTRAINABLE_COLLECTIONS_SQL),
     (Q.pattern_word_check, Q.PATTERN_WORD_CHECK_SQL),

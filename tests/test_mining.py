@@ -3,12 +3,13 @@ from pyspark.sql import functions as F
 
 from relevo.operators import itemsets as IS
 from relevo.plans import mining as Q
+from relevo.plans import runs
 from tests.oracle import assert_same, duck
 
 CASES = [
     (Q.frequent_itemsets, Q.FREQUENT_ITEMSETS_SQL),
     (Q.rank_patterns, Q.RANK_PATTERNS_SQL),
-    (Q.mine_collections, Q.MINE_COLLECTIONS_SQL),
+    (runs.mine_collections, Q.MINE_COLLECTIONS_SQL),
     (Q.pattern_shortlist, Q.PATTERN_SHORTLIST_SQL),
     (Q.association_rules, Q.ASSOCIATION_RULES_SQL),
     (Q.short_itemsets, Q.SHORT_ITEMSETS_SQL),

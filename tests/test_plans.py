@@ -12,7 +12,7 @@ def _plan(df):
 
 
 @pytest.mark.parametrize("query", [posts.load_posts, posts.collection_summary,
-                                   labels.label_collections, labels.audit_sample,
+                                   labels.training_set, labels.audit_sample,
                                    terms.top_terms, scores.publish_relevance])
 def test_no_python_in_plan(spark, sf001, query):
     plan = _plan(query(spark, sf001))
@@ -20,7 +20,7 @@ def test_no_python_in_plan(spark, sf001, query):
 
 
 def test_catalog_join_is_broadcast(spark, sf001):
-    plan = _plan(labels.label_collections(spark, sf001))
+    plan = _plan(labels.training_set(spark, sf001))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
 
