@@ -10,6 +10,11 @@ DECIMAL = r"^[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 STAMP_FORMAT = "yyyyMMdd-HHmmss"
 
 
+def stamp_time(stamp):
+    """The UTC time that a run stamp tells; null if it is none."""
+    return F.try_to_timestamp(F.concat(stamp, F.lit("+0000")), F.lit(STAMP_FORMAT + "Z"))
+
+
 def tag_score_files(lines: DataFrame) -> DataFrame:
     """Add run_stamp and collection_id from a score file's name."""
     name = F.regexp_extract("path", r"[^/]*\z", 0)
@@ -43,7 +48,7 @@ def score_runs(lines: DataFrame) -> DataFrame:
         F.countDistinct(F.when(valid, F.get("fields", 0))).alias("distinct_ids"))
     return agg.select(
         "run_stamp", "collection_id",
-        F.try_to_timestamp("run_stamp", F.lit(STAMP_FORMAT)).alias("run_time"),
+        stamp_time(F.col("run_stamp")).alias("run_time"),
         "lines", "valid", (F.col("lines") - F.col("valid")).alias("dropped"), "distinct_ids")
 
 
@@ -141,10 +146,10 @@ def newest_per_key(latest: DataFrame) -> DataFrame:
                     F.col("b.collection_id").alias("score_collection")))
 
 
-def publish(store: DataFrame, new_scores: DataFrame, published_at=None) -> DataFrame:
+def publish(store: DataFrame, new_scores: DataFrame, published_at=None, always: bool = False) -> DataFrame:
     """Upsert new scores into the store, keeping every other column of existing rows.
 
-    A new score replaces the stored one unless the stored run is later.  Rows
+    A new score replaces the stored one unless the stored run is later, or ``always``.  Rows
     whose relevance value changes get ``published_at`` (by default the run time
     of the new score) as ``updated_at``; publishing the same scores twice
     changes nothing.
@@ -153,12 +158,12 @@ def publish(store: DataFrame, new_scores: DataFrame, published_at=None) -> DataF
     n = new_scores.alias("n")
     joined = s.join(n, F.col("s.row_key") == F.col("n.row_key"), "full_outer")
     take_new = (F.col("n.row_key").isNotNull()
-                & (F.col("s.relevance_run").isNull()
+                & (F.lit(always) | F.col("s.relevance_run").isNull()
                    | (F.col("s.relevance_run") <= F.col("n.run_stamp"))))
     relevance = F.when(take_new, F.col("n.probability")).otherwise(F.col("s.relevance"))
     run = F.when(take_new, F.col("n.run_stamp")).otherwise(F.col("s.relevance_run"))
     stamp = (published_at if published_at is not None
-             else F.try_to_timestamp(F.col("n.run_stamp"), F.lit(STAMP_FORMAT)))
+             else stamp_time(F.col("n.run_stamp")))
     changed = take_new & ~F.col("s.relevance").eqNullSafe(F.col("n.probability"))
     return joined.select(
         F.coalesce("s.row_key", "n.row_key").alias("row_key"),
