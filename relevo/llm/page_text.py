@@ -51,6 +51,9 @@ DROPPED_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb
                           "cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice notices "
                           "pagination popup promo related search share sharing sidebar social sponsor sponsored "
                           "subscribe toolbar widget".split())
+# Of these, only what readers or other pages wrote stays out even where it seems to hold the article.
+OTHERS_WORDS = frozenset("comment comments disqus related".split())
+ABSENT = frozenset("has no not with without".split())  # "has-sidebar" names what stands elsewhere
 WHOLE = frozenset("article body html main".split())  # hold all of a text
 PARAGRAPHS = frozenset("article blockquote body dd dt h1 h2 h3 h4 h5 h6 html li main p pre td th tr".split())
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main "
@@ -68,19 +71,50 @@ class Element:
     whole: bool = False  # is or holds an article or the body
 
 
-def _is_dropped(tag: str, attributes: str, article: bool) -> bool:
+def _names(attributes: str) -> set[str]:
+    """The words of the classes, id and role of an element."""
+    names = [_WORDS.findall(name) for m in _NAMED.finditer(attributes) for name in m[1].lower().split()]
+    return {word for words in names if ABSENT.isdisjoint(words) for word in words}
+
+
+def _dropped(tag: str, attributes: str, article: bool) -> tuple[bool, bool]:
+    """Whether an element is no part of an article, and whether only its names say so."""
     if tag in DROPPED or tag == "header" and not article:
-        return True
+        return True, False
     if not attributes or tag in ("html", "body", "main"):
-        return False
-    named = {w for m in _NAMED.finditer(attributes) for w in _WORDS.findall(m[1].lower())}
-    return not named.isdisjoint(DROPPED_WORDS) or "header" in named and not article or _HIDDEN.search(attributes) is not None
+        return False, False
+    if _HIDDEN.search(attributes):
+        return True, False
+    named = _names(attributes)
+    return not named.isdisjoint(DROPPED_WORDS) or "header" in named and not article, named.isdisjoint(OTHERS_WORDS)
+
+
+def _size(root: Element) -> int:
+    """Characters of text that is not dropped."""
+    return sum(len(p.strip()) for n in _walk(root) for p in n.parts if type(p) is str)
+
+
+def _reopen(root: Element, named: list[Element], articles: list[Element]) -> None:
+    """Keep elements with the names of side parts if most text of the page stands in an article in them, or all of it."""
+    if not named or any(n.article for n in _walk(root)):
+        return
+    outside, around = _size(root), set()
+    for node in articles:
+        if _size(node) > outside:
+            while node is not None:
+                around.add(id(node))
+                node = node.parent
+    for node in named:
+        if id(node) in around or not outside and not articles:
+            node.dropped = False
 
 
 def parse(page: str) -> Element:
     """The element tree of a page."""
     root = node = Element("", None, False, False)
     open_tags: dict[str, int] = {}
+    named: list[Element] = []
+    articles: list[Element] = []
     at, size = 0, len(page)
 
     def close(until: Element) -> Element:
@@ -118,14 +152,20 @@ def parse(page: str) -> Element:
                 wanted = wanted.parent
             close(wanted)
         article = node.article or tag in ("article", "main")
-        child = Element(tag, node, node.dropped or _is_dropped(tag, m[3], article), article)
+        dropped, by_name = _dropped(tag, m[3], article)
+        child = Element(tag, node, dropped, article)
         node.parts.append(child)
+        if dropped and by_name:
+            named.append(child)
+        if tag in ("article", "main"):
+            articles.append(child)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
             at = size if end is None else page.find(">", end.end()) + 1 or size
         elif tag not in VOID and not m[3].endswith("/"):
             node = child
             open_tags[tag] = open_tags.get(tag, 0) + 1
+    _reopen(root, named, articles)
     return root
 
 

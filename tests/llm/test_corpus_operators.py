@@ -268,6 +268,18 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert found == {i: "The whole story" if i < 8 else "Only these words" for i in range(16)}
 
 
+@pytest.mark.parametrize("page,text", [
+    ('<div class="content has-sidebar"><p>Kept</p></div><div class=sidebar>side</div>', "Kept"),
+    ('<div class="content-sidebar-wrap"><article>Kept text</article><div class=share>no</div></div><p>top', "Kept text"),
+    ('<div id="social-science"><h1>Kept</h1></div>', "Kept"),
+    ('<p>A text of some length</p><div class=sidebar><article>card</article></div>', "A text of some length"),
+    ('<div>Kept</div><section class=comments><article>A long comment of a reader</article></section>', "Kept"),
+])
+def test_names_of_wrappers_do_not_lose_the_text(spark, page, text):
+    pages = spark.createDataFrame([(1, "http://a.org/1", page)], "page_id long, url string, html string")
+    assert [r.text for r in page_text.extract_text(pages).collect()] == [text]
+
+
 def test_menus_of_a_section_or_language_are_templates(spark):
     pages = [(i, f"http://a.org/{'de/' if i < 20 else ''}{i}", f"<html{' lang=fr' if i >= 80 else ''}><body>"
               f"{'<div>Start Waren</div>' if i < 20 else '<div>Accueil</div>' if i >= 80 else ''}<p>Text {i}</p></body></html>") for i in range(100)]
