@@ -89,16 +89,19 @@ def mine(run: Run, catalog: DataFrame, lines: DataFrame, min_support: float = IS
     return run.folder("patterns")
 
 
-def _labelled(run: Run, catalog: DataFrame, lines: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _line_counts(lines: DataFrame) -> DataFrame:
+    return L.tag_folders(lines).groupBy(F.col("folder_id").alias("collection_id")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def _labelled(run: Run, catalog: DataFrame, line_counts: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Training rows of all collections, and the report of those that cannot be trained."""
     training = LB.training_set(posts, catalog)
-    line_counts = (L.tag_folders(lines).groupBy(F.col("folder_id").alias("collection_id")).agg(F.count(F.lit(1)).alias("lines")))
     return training, run.report("untrainable_collections", LB.untrainable(catalog, line_counts, training))
 
 
 def write_training_sets(run: Run, catalog: DataFrame, lines: DataFrame) -> str:
     """Labelled training rows of every collection, partitioned by collection."""
-    training, _ = _labelled(run, catalog, lines, collection_posts(catalog, lines))
+    training, _ = _labelled(run, catalog, _line_counts(lines), collection_posts(catalog, lines))
     rows = training.select("collection_id", "id", "text", "words", "filtered", "label")
     files.write_partitions(missing(rows, run, "training"), run.folder("training"), "collection_id")
     return run.folder("training")
@@ -129,12 +132,31 @@ def write_scores(run: Run, posts: DataFrame, training: DataFrame, catalog: DataF
 def classify(run: Run, catalog: DataFrame, lines: DataFrame) -> str:
     """Phase two: tune, refit and score every trainable collection; one score file each."""
     run.report("missing_collections", L.missing_collections(lines, catalog))
-    posts = collection_posts(catalog, lines).checkpoint()
-    training, untrainable = _labelled(run, catalog, lines, posts)
+    return _classify_posts(run, catalog, _line_counts(lines), collection_posts(catalog, lines).checkpoint())
+
+
+def _classify_posts(run: Run, catalog: DataFrame, line_counts: DataFrame, posts: DataFrame) -> str:
+    training, untrainable = _labelled(run, catalog, line_counts, posts)
     write_scores(run, posts, training.join(LB.per_collection(untrainable), "collection_id", "left_anti"), catalog)
     return run.folder("predictions")
 
 
+def retrain(run: Run, catalog: DataFrame, lines: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Phase two over the collected posts and the tweets (arrivals) that came since.
+
+    Returns every post row of the collections trained, with ``arrived``.  The models and scores
+    of other runs stay as they are.
+    """
+    records = L.parse_records(L.scan_collections(lines, catalog)).withColumn("arrived", F.lit(False))
+    new = (arrivals.where("text is not null").join(LB.per_collection(catalog.select("collection_id")), "collection_id", "left_semi")
+           .select("collection_id", F.col("tweet_id").alias("id"), F.col("text").alias("raw_text"), F.lit(True).alias("arrived")))
+    posts = build_posts(records.unionByName(new)).checkpoint()
+    counts = _line_counts(lines).unionByName(new.groupBy("collection_id").agg(F.count(F.lit(1)).alias("lines")))
+    _classify_posts(run, catalog, counts.groupBy("collection_id").agg(F.sum("lines").alias("lines")), posts)
+    rows = posts.select("collection_id", F.struct("id", "arrived").alias("post"), "words")
+    return RV.score(RV.load(run.spark, run.folder("models")), rows, key="post").select("collection_id", "post.*", "prediction", "probability")
+
+
 def pattern_lines(run: Run) -> DataFrame:
     """collection_id, rank and line of the run's pattern files."""
     read = files.read_text_files(run.spark, run.folder("patterns"))
@@ -183,17 +205,17 @@ def write_histograms(run: Run, lines: DataFrame) -> str:
     return path
 
 
-def publish(spark: SparkSession, root: str, store: DataFrame, lines: DataFrame) -> str:
+def publish(spark: SparkSession, root: str, store: DataFrame, lines: DataFrame, always: bool = False) -> str:
     """Upsert score files into the versioned store at ``root``, one version for each run of them.
 
     ``store`` is the first version of a new store.  A run that has been published before makes
-    no further version.
+    no further version.  Values that a later run has set stay, unless ``always``.
     """
     versions.add(spark, root, None, lambda _: store)
     scores = S.parse_scores(lines)
     for stamp in sorted(r[0] for r in scores.select("run_stamp").distinct().collect()):  # one for each run
         new = S.newest_per_key(scores.where(F.col("run_stamp") == stamp))
-        versions.add(spark, root, stamp, lambda last, new=new: S.publish(last, new))
+        versions.add(spark, root, stamp, lambda last, new=new: S.publish(last, new, always=always))
     return root
 
 

@@ -11,12 +11,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relevo.operators import recommend as RC
 from relevo.operators import scores as S
-from relevo.plans import inputs, jobs
+from relevo.plans import inputs, jobs, patterns
 from relevo.plans.mining import MINE_COLLECTIONS_SQL
+from relevo.plans.posts import POSTS_SQL_CTE
+from relevo.plans.scores import SCORES_SQL_CTE, latest
 from relevo.session import scratch_path
 from relevo.sinks import files, versions
 from relevo.sources.tables import read_table, table_path
+from relevo.streaming.arrivals import first_deliveries
 
 _RUNS: dict[tuple, jobs.Run] = {}
 _FINISHED: set[tuple] = set()
@@ -75,6 +79,24 @@ def classify_collections(spark: SparkSession, data_dir: str) -> DataFrame:
         "collection_id", "id", (F.col("probability") > 0.5).cast("double").alias("prediction"), "probability")
 
 
+def retrain_with_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post and arrival, scored by models retrained on both together."""
+    run = jobs.open_run(spark, scratch_path(spark, "run"), "grown")
+    arrivals = first_deliveries(read_table(spark, data_dir, "tweet_stream"))
+    return jobs.retrain(run, inputs.catalog(spark, data_dir), inputs.lines(spark, data_dir), arrivals)
+
+
+def replace_poor_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post, scored by models of the patterns that reviewers' verdicts favour."""
+    run = jobs.open_run(spark, scratch_path(spark, "run"), "better-patterns")
+    reviewed = patterns.reviewed(spark, data_dir)
+    chosen = run.report("patterns", RC.choose(inputs.catalog(spark, data_dir), patterns.recommend_patterns(spark, data_dir), reviewed))
+    jobs.classify(run, chosen.select("collection_id", "name", "kind", "pattern"), inputs.lines(spark, data_dir))
+    scores = S.parse_scores(jobs.score_lines(run))
+    return scores.join(F.broadcast(chosen.select("collection_id", "pattern")), "collection_id").select(
+        "collection_id", "id", "pattern", (F.col("probability") > 0.5).cast("double").alias("prediction"), "probability")
+
+
 def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What mining, labelling and classification wrote for each catalog entry, or why it was skipped."""
     for mode in ("FPM", "training", "predict"):
@@ -82,6 +104,23 @@ def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ledger(run, inputs.catalog(spark, data_dir))
 
 
+def relevant_subset(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The posts classified as relevant, also written to ``folder`` as collections that the jobs can load."""
+    folder = folder or scratch_path(spark, "relevant")
+    wanted = latest(spark, data_dir).where("probability > 0.5").select("collection_id", "id", "probability")
+    posts = inputs.parsed(spark, data_dir).join(wanted, ["collection_id", "id"]).select("collection_id", "id", "raw_text", "probability")
+    files.write_text_files(posts.select(F.concat(F.lit("z_"), "collection_id", F.lit("/relevant.txt")).alias("file"),
+                                        F.concat_ws("\t", "id", "raw_text").alias("line")), folder, [])
+    return posts
+
+
+RELEVANT_SUBSET_SQL = f"""
+WITH {POSTS_SQL_CTE}, {SCORES_SQL_CTE}
+SELECT p.collection_id, p.id, p.raw_text, l.probability
+FROM parsed p JOIN latest l USING (collection_id, id) WHERE l.probability > 0.5
+"""
+
+
 def _published(spark: SparkSession, data_dir: str) -> str:
     """A versioned store in which the runs of the folder's score files are published one by one."""
     return jobs.publish(spark, scratch_path(spark, "store"), read_table(spark, data_dir, "relevance_store"), read_table(spark, data_dir, "score_lines"))

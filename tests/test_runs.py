@@ -1,12 +1,20 @@
 import pytest
+from pyspark.sql import functions as F
 
+from relevo.operators import recommend, views
+from relevo.operators.posts import build_posts
+from relevo.plans import patterns
 from relevo.plans import runs as Q
+from relevo.sources.lines import parse_records, read_collection_folders, scan_collections
+from relevo.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (patterns.recommend_patterns, patterns.RECOMMEND_PATTERNS_SQL),
     (Q.pattern_files, Q.PATTERN_FILES_SQL),
     (Q.store_versions, Q.STORE_VERSIONS_SQL),
     (Q.store_changes, Q.STORE_CHANGES_SQL),
+    (Q.relevant_subset, Q.RELEVANT_SUBSET_SQL),
 ]
 
 
@@ -15,3 +23,47 @@ CASES = [
 def test_matches_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(query(spark, data_dir), duck(data_dir), sql)
+
+
+def test_the_relevant_subset_loads_as_collections(spark, sf0001, tmp_path):
+    rows = Q.relevant_subset(spark, sf0001, str(tmp_path)).select("collection_id", "id", "raw_text").collect()
+    loaded = parse_records(scan_collections(read_collection_folders(spark, str(tmp_path)), read_table(spark, sf0001, "collections")))
+    assert rows and sorted(map(tuple, rows)) == sorted(map(tuple, loaded.collect()))
+
+
+# Made-up reviewed posts (id, words, verdict); the second row of "a" has a word the first lacks.
+REVIEWED = [("a", ["crash"], True), ("a", ["crash", "plane"], True), ("b", ["plane", "toy"], False), ("c", ["crash", "road"], True)]
+
+
+def test_a_better_pattern_replaces_the_catalogs(spark):
+    reviewed = spark.createDataFrame([("1", i, b, v) for i, b, v in REVIEWED], "collection_id string, id string, basket array<string>, verdict boolean")
+    catalog = spark.createDataFrame([("1", ["plane"]), ("2", ["x"]), ("3", None)], "collection_id string, pattern array<string>")
+    best = spark.createDataFrame([("1", 1, ["crash"], 0.9), ("2", 1, ["y"], None)], "collection_id string, rank int, items array<string>, f1 double")
+    rated = recommend.rate(catalog.select("collection_id", F.col("pattern").alias("items")), reviewed, F.get("items", 0)).collect()
+    assert [(r.tp, r.fp, r.missed, r.f1) for r in rated] == [(1, 1, 1, 0.5)]
+    chosen = {r.collection_id: (r.pattern, r.adopted) for r in recommend.choose(catalog, best, reviewed).collect()}
+    assert chosen == {"1": (["crash"], True), "2": (["x"], False), "3": (None, False)}
+
+
+def test_views_of_a_post(spark):
+    # made-up text
+    rows = spark.createDataFrame([("RT @Ann: see HTTPS://A.org/x #Fire #fire www.b.com", ["see", "fire", "now"]), ("plain", ["one"]), ("", [])],
+                                 "raw_text string, words array<string>")
+    got = [(r.pair, sorted(r.entity)) for r in views.with_views(rows).collect()]
+    assert got == [(["see fire", "fire now"], ["#fire", "//a.org", "//www.b.com", "@ann"]), ([], []), ([], [])]
+
+
+def test_equal_posts_have_equal_views(spark):
+    # made-up posts: relevant ones name a plane
+    posts = [("7", str(i), f"{'crash plane @a' if i % 2 else 'game #b'} w{i % 3}") for i in range(40)] + [("7", "x", "crash plane @a w1")]
+    rows = build_posts(spark.createDataFrame(posts, "collection_id string, id string, raw_text string"))
+    training = rows.withColumn("label", F.col("raw_text").contains("plane").cast("double"))
+    got = views.score_together(training, rows, 0.01).collect()
+    assert len(got) == 41
+    by_text = {}
+    for r in got:
+        assert r.probability == pytest.approx((r.word_probability + r.pair_probability + r.entity_probability) / 3)
+        assert r.prediction == (r.probability > 0.5)
+        text = next(p[2] for p in posts if p[1] == r.id)
+        assert by_text.setdefault(text, tuple(r)[2:]) == tuple(r)[2:]
+        assert r.prediction == ("plane" in text)
