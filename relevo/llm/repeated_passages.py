@@ -38,6 +38,7 @@ CONTEXT_BLOCK = 6_000_000  # bytes of text whose contexts are merged and packed
 _STRINGS = LENGTH - GRAM + 1  # most strings in a row with the same anchor
 _CONTEXT = _STRINGS - 1 + LENGTH
 
+_ZSTD = pa.Codec("zstd", compression_level=6)
 _LOW = np.uint64(0xFFFFFFFF)
 _32 = np.uint64(32)
 # The bytes around an anchor, after one byte that says how many strings start in them.
@@ -67,13 +68,25 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return grams[place[first]], inside[first], inside[last]
 
 
-def _packets(buckets: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, bytes]]:
+def _squeeze(values: np.ndarray) -> bytes:
+    """Compressed rows.  Those of numbers are laid by byte, so that like bytes stand together."""
+    data = values.tobytes() if values.dtype == CONTEXT else values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return len(data).to_bytes(8, "big") + _ZSTD.compress(data, asbytes=True)
+
+
+def _unsqueeze(data: bytes, kind: np.dtype | type, width: int = 1) -> np.ndarray:
+    """``width`` values in each row."""
+    raw = np.frombuffer(_ZSTD.decompress(data[8:], int.from_bytes(data[:8], "big"), asbytes=True), np.uint8)
+    return (raw if np.dtype(kind) == CONTEXT else np.ascontiguousarray(raw.reshape(8 * width, -1).T)).view(kind).ravel()
+
+
+def _packets(buckets: np.ndarray, values: np.ndarray, make=_squeeze) -> Iterator[tuple[int, bytes]]:
     """The values of each bucket as bytes."""
     order = np.argsort(buckets, kind="stable")
     buckets, values = buckets[order], values[order]
     cuts = np.flatnonzero(np.concatenate(([True], buckets[1:] != buckets[:-1]))) if len(buckets) else []
     for a, b in zip(cuts, [*cuts[1:], len(buckets)]):
-        yield int(buckets[a]), values[a:b].tobytes()
+        yield int(buckets[a]), make(values[a:b])
 
 
 def _batch(asked: list[tuple[int, bytes]], settled: list[tuple[int, bytes]]) -> pa.RecordBatch:
@@ -87,7 +100,10 @@ PACKET = "bucket int, settled boolean, data binary"
 
 
 def _joined(table: pa.Table, settled: bool, kind: np.dtype | type) -> np.ndarray:
-    return np.frombuffer(b"".join(d for s, d in zip(table["settled"].to_pylist(), table["data"].to_pylist()) if s == settled), kind)
+    """All values of the packets that are ``settled`` (pairs) or not."""
+    width = 2 if settled else 1
+    parts = [_unsqueeze(d.as_py(), kind, width) for s, d in zip(table["settled"].to_pylist(), table["data"]) if s == settled]
+    return np.concatenate([np.zeros(0, kind), *parts])
 
 
 def _to_documents(pairs: np.ndarray, groups: int) -> list[tuple[int, bytes]]:
@@ -135,7 +151,7 @@ def _answer_anchors(groups: int):
 def _by_document(key: tuple, table: pa.Table) -> pa.Table:
     """One row for each document with all its pairs."""
     pairs = _joined(table, True, np.uint64).reshape(-1, 2)
-    rows = list(_packets((pairs[:, 0] >> _32).astype(np.int64), pairs))
+    rows = list(_packets((pairs[:, 0] >> _32).astype(np.int64), pairs, np.ndarray.tobytes))
     return pa.table({"key": pa.array([r[0] for r in rows], pa.int64()), "found": pa.array([r[1] for r in rows], pa.binary())})
 
 
@@ -189,9 +205,7 @@ def _send_contexts(buckets: int, groups: int):
                 contexts, bucket = contexts[order], bucket[order].astype(np.int64)
                 known = _spans(contexts[whole], 0, _letters(contexts[whole])[:, 0])
                 # neighbours in this order share most of their bytes: compressed, they take a fraction of the space
-                asked = [(k, len(d).to_bytes(8, "big") + pa.compress(d, "zstd", asbytes=True))
-                         for k, d in _packets(bucket[~whole], contexts[~whole])]
-                yield _batch(asked, _to_documents(known, groups))
+                yield _batch(list(_packets(bucket[~whole], contexts[~whole])), _to_documents(known, groups))
     return sent
 
 
@@ -272,8 +286,7 @@ def deep_shallow(strings: np.ndarray) -> np.ndarray:
 def _sort_contexts(groups: int):
     """Which strings an earlier document has, for all anchors of a bucket."""
     def sorted_(key: tuple, table: pa.Table) -> pa.Table:
-        packed = [d for s, d in zip(table["settled"].to_pylist(), table["data"].to_pylist()) if not s]
-        contexts = np.frombuffer(b"".join(pa.decompress(d[8:], int.from_bytes(d[:8], "big"), "zstd", asbytes=True) for d in packed), CONTEXT)
+        contexts = _joined(table, False, CONTEXT)
         order, new, whole = _merge(contexts)
         contexts, text = contexts[order], np.cumsum(new) - 1
         pairs = [_joined(table, True, np.uint64).reshape(-1, 2), _spans(contexts[whole], 0, _letters(contexts[whole])[:, 0])]
