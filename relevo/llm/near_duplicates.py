@@ -171,10 +171,11 @@ def _with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = runs[np.lexsort((runs, owner))]
             bounds = np.searchsorted(owner, np.arange(b - a + 1))
             odd = odd_sketches(runs, owner, b - a).view(np.int64)
+            short = (runs >> np.uint64(32)).astype(np.uint32)  # enough to tell the runs of two texts apart
             yield pa.record_batch({"text_id": batch.column("doc_id").slice(a, b - a),
                                    "size": pa.array(np.diff(bounds), pa.int64()),
                                    "odd": pa.array(list(odd), pa.list_(pa.int64())),
-                                   "runs": pa.array([runs[s:e].tobytes() for s, e in zip(bounds, bounds[1:])], pa.binary())})
+                                   "runs": pa.array([np.unique(short[s:e]).tobytes() for s, e in zip(bounds, bounds[1:])], pa.binary())})
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -185,7 +186,7 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        alike = [similarity(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64))
+        alike = [similarity(np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32))
                  for x, y in zip(batch.column("runs"), batch.column("pivot_runs"))]
         yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "alike": pa.array(alike, pa.float64())})
 
