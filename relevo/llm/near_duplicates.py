@@ -36,7 +36,6 @@ MIN_SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 SIGNATURE = BANDS * ROWS
 SKETCH = 16  # 64-bit words of an odd sketch
-BROADCAST_BYTES = 32 << 20  # largest total of multisets that every task gets
 
 
 def multisets(words: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,19 +191,12 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(pairs: DataFrame, multiset: DataFrame) -> DataFrame:
-    """Similarity (alike) of pairs of texts (a, b).
-
-    Few texts stand in ``b``, each in many pairs.  Where their multisets are small together, every task
-    gets them all; else they are joined by a shuffle.
-    """
+    """Similarity (alike) of pairs of texts (a, b)."""
     pairs = tables.written(pairs, "pairs")
     named = tables.written(pairs.select(F.col("b").alias("text_id")).distinct(), "named")
-    pivots = multiset.join(bounded_broadcast(named), "text_id")
-    small = 8 * (pivots.agg(F.sum("size")).first()[0] or 0) <= BROADCAST_BYTES
-    pivots = pivots.select(F.col("text_id").alias("b"), F.col("runs").alias("pivot_runs"))
+    pivots = multiset.join(bounded_broadcast(named), "text_id").select(F.col("text_id").alias("b"), F.col("runs").alias("pivot_runs"))
     return tables.written(
-        multiset.select(F.col("text_id").alias("a"), "runs").join(bounded_broadcast(pairs), "a")
-        .join(F.broadcast(pivots) if small else pivots, "b")
+        multiset.select(F.col("text_id").alias("a"), "runs").join(bounded_broadcast(pairs), "a").join(pivots, "b")
         .select("a", "b", "runs", "pivot_runs").mapInArrow(_compared, "a long, b long, alike double"), "compared")
 
 
