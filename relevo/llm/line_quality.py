@@ -26,6 +26,7 @@ from relevo.llm import arrays, tables
 
 TRAINING_DOCUMENTS = 500
 TRAINING_LINES = 48  # longest line sequence used in training; longer texts give several
+BLOCK_BYTES = 500_000  # of text described at once; each byte takes about fifty in memory
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 MIN_CONTENT_SHARE = 0.5
@@ -199,7 +200,7 @@ def _training_lines(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, offsets in arrays.blocks(batch.column("text")):
+            for a, b, data, offsets in arrays.blocks(batch.column("text"), BLOCK_BYTES):
                 _, ranges, _, features = describe(data, offsets)
                 cut = [features[x:min(x + TRAINING_LINES, e)] for s, e in zip(ranges, ranges[1:])
                        for x in range(s, e, TRAINING_LINES)]
@@ -222,7 +223,7 @@ def _training_lines(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray
 
 def _verdicts(column: pa.Array, field: tuple[np.ndarray, np.ndarray] | None) -> Iterator[tuple[int, int, dict[str, np.ndarray]]]:
     """First row, end row and all judged columns for blocks of texts."""
-    for a, b, data, offsets in arrays.blocks(column):
+    for a, b, data, offsets in arrays.blocks(column, BLOCK_BYTES):
         counts, ranges, line_words, features = describe(data, offsets)
         content = best_labels(features, ranges, *field) if field else np.ones(len(features))
         share = _between(line_words * content, ranges[:-1], ranges[1:]) / np.maximum(counts["n_words"], 1)
