@@ -69,15 +69,19 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _squeeze(values: np.ndarray) -> bytes:
-    """Compressed rows.  Those of numbers are laid by byte, so that like bytes stand together."""
-    data = values.tobytes() if values.dtype == CONTEXT else values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """Compressed values.  Anchors (hash and document in one number) go in the order of their documents,
+    so that equal bytes stand near each other."""
+    data = (np.sort(_turned(values)) if values.dtype == np.uint64 and values.ndim == 1 else values).tobytes()
     return len(data).to_bytes(8, "big") + _ZSTD.compress(data, asbytes=True)
 
 
-def _unsqueeze(data: bytes, kind: np.dtype | type, width: int = 1) -> np.ndarray:
-    """``width`` values in each row."""
-    raw = np.frombuffer(_ZSTD.decompress(data[8:], int.from_bytes(data[:8], "big"), asbytes=True), np.uint8)
-    return (raw if np.dtype(kind) == CONTEXT else np.ascontiguousarray(raw.reshape(8 * width, -1).T)).view(kind).ravel()
+def _unsqueeze(data: bytes, kind: np.dtype | type) -> np.ndarray:
+    return np.frombuffer(_ZSTD.decompress(data[8:], int.from_bytes(data[:8], "big"), asbytes=True), kind)
+
+
+def _turned(anchors: np.ndarray) -> np.ndarray:
+    """Hash and document, the halves of each number, in the other order."""
+    return (anchors << _32) | (anchors >> _32)
 
 
 def _packets(buckets: np.ndarray, values: np.ndarray, make=_squeeze) -> Iterator[tuple[int, bytes]]:
@@ -100,9 +104,8 @@ PACKET = "bucket int, settled boolean, data binary"
 
 
 def _joined(table: pa.Table, settled: bool, kind: np.dtype | type) -> np.ndarray:
-    """All values of the packets that are ``settled`` (pairs) or not."""
-    width = 2 if settled else 1
-    parts = [_unsqueeze(d.as_py(), kind, width) for s, d in zip(table["settled"].to_pylist(), table["data"]) if s == settled]
+    """All values of the packets that are ``settled`` or not."""
+    parts = [_unsqueeze(d.as_py(), kind) for s, d in zip(table["settled"].to_pylist(), table["data"]) if s == settled]
     return np.concatenate([np.zeros(0, kind), *parts])
 
 
@@ -137,7 +140,7 @@ def _ask_anchors(buckets: int, groups: int):
 def _answer_anchors(groups: int):
     """Tell the documents which of their anchors another document has."""
     def answered(key: tuple, table: pa.Table) -> pa.Table:
-        seen = np.unique(_joined(table, False, np.uint64))
+        seen = np.unique(_turned(_joined(table, False, np.uint64)))
         hashes, documents = seen >> _32, seen & _LOW
         new = np.ones(len(seen), bool)
         new[1:] = hashes[1:] != hashes[:-1]
