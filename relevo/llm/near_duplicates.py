@@ -277,17 +277,28 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
 
 
 def without_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each class, that with the smallest id; texts without an id come after all others."""
-    # a missing id is replaced by a large number made from the text; texts without words have none, and stay
-    made = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62))
-    keyed = documents.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), made))
-    classes = tables.written(duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text")), "classes")
-    others = bounded_broadcast(classes.where("class_id <> doc_id").select(F.col("doc_id").alias("_key")))
-    kept = keyed.join(others, "_key", "left_anti").select(keyed.columns)
+    """One document of each class, that with the smallest id; texts without an id come after all others.
+
+    Rows with one id but different texts are different documents, and are judged each for itself.
+    """
+    [key] = tables.free_names(documents, "key")
+    full = F.col("text").rlike(r"[^\x20\x09-\x0D]")  # texts without words stay
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1))
+    shared = tables.written(documents.where("doc_id is not null").groupBy(F.col("doc_id").alias(key))
+                            .agg(F.count_distinct("text").alias("n")).where("n > 1").select(key, F.lit(True).alias("shared")), "shared")
+    named = documents.select(*[F.col(c) for c in documents.columns], F.col("doc_id").cast("long").alias(key))
+    alone = named.join(bounded_broadcast(shared.select(key)), key, "left_anti").withColumn(
+        key, F.coalesce(key, F.when(full, made + F.lit(1 << 62))))
+    # of the rows that share an id, each text has a key of its own, below those of rows without an id
+    apart = named.join(bounded_broadcast(shared.select(key)), key, "left_semi").withColumn(key, F.when(full, -made - 1))
+    keyed = alone.unionByName(apart)
+    classes = tables.written(duplicate_classes(keyed.select(F.col(key).alias("doc_id"), "text")), "classes")
+    others = bounded_broadcast(classes.where("class_id <> doc_id").select(F.col("doc_id").alias(key)))
+    kept = keyed.join(others, key, "left_anti").select(keyed.columns)
     # rows that share a key are copies, too: one of them stays
-    again = tables.written(keyed.groupBy("_key").count().where("count > 1 and _key is not null").select("_key"), "again")
-    once = kept.join(bounded_broadcast(again), "_key", "left_anti").select(documents.columns)
-    return once.unionByName(kept.join(bounded_broadcast(again), "_key").dropDuplicates(["_key"]).select(documents.columns))
+    again = tables.written(keyed.groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > 1)).select(key), "again")
+    once = kept.join(bounded_broadcast(again), key, "left_anti").select(documents.columns)
+    return once.unionByName(kept.join(bounded_broadcast(again), key).dropDuplicates([key]).select(documents.columns))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ _TOKEN = re.compile(r"[A-Za-z0-9@._+-]*[A-Za-z0-9]")
 _JOINED = "@._+-" + _LOCAL
 MIN_TOKEN = 6
 _BEFORE = re.compile(r"(\S+)[\s\"'(=:]+\Z")
-CONTEXT = 60  # characters looked at before a token
+CONTEXT = 60  # characters looked at first before a token; more where what is looked for is longer
 
 SPAN = "struct<start:int,end:int,kind:int,token:string,pattern:string>"
 
@@ -87,13 +87,23 @@ def fixed_formats(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda x: (x[0], x[2]))
 
 
+def _joined_from(text: str, low: int, at: int) -> int:
+    """Where the run of joined characters that goes up to ``at`` starts, at ``low`` at the earliest."""
+    width = CONTEXT
+    while True:
+        first = max(low, at - width)
+        start = first + len(text[first:at].rstrip(_JOINED))
+        if start > first or first == low:
+            return start
+        width *= 4
+
+
 def tokens(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of all tokens that may be identifiers."""
     end = 0
     for at, _ in _numbers(text):
         if at >= end:
-            before = text[max(end, at - CONTEXT):at]
-            start = at - len(before) + len(before.rstrip(_JOINED))
+            start = _joined_from(text, end, at)
             found = _TOKEN.match(text, start)
             if found:
                 end = max(found.end(), at + 1)
@@ -103,9 +113,14 @@ def tokens(text: str) -> Iterator[tuple[int, int]]:
 
 def _pattern(text: str, start: int) -> str | None:
     """The word before a position with its joint: ``token =`` for ``token = "``."""
-    before = text[max(0, start - CONTEXT):start]
-    m = _BEFORE.search(before)
-    return None if m is None else before[m.start():].strip().lower()
+    width = CONTEXT
+    while True:
+        first = max(0, start - width)
+        before = text[first:start]
+        m = _BEFORE.search(before)
+        if first == 0 or m and m.start() or not _BEFORE.search("x" + before[-1:]):
+            return None if m is None else before[m.start():].strip().lower()
+        width *= 4
 
 
 def find_spans(documents: DataFrame) -> DataFrame:
@@ -169,13 +184,14 @@ def extract(documents: DataFrame) -> DataFrame:
 
 def redact(documents: DataFrame) -> DataFrame:
     """The documents with every span of personal data replaced by its kind in angle brackets."""
-    spans = extract(documents).where(F.size("spans") > 0).groupBy(F.col("row").alias("_row")).agg(
-        F.array_distinct(F.flatten(F.collect_set("spans"))).alias("_spans"))
+    row, found = tables.free_names(documents, "row", "spans")
+    spans = extract(documents).where(F.size("spans") > 0).groupBy(F.col("row").alias(row)).agg(
+        F.array_distinct(F.flatten(F.collect_set("spans"))).alias(found))
 
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for k, spans in enumerate(batch.column("_spans").to_pylist()):
+            for k, spans in enumerate(batch.column(found).to_pylist()):
                 if spans and texts[k]:
                     parts, at, text = [], 0, texts[k]
                     for s in sorted(spans, key=lambda s: (s["start"], s["rank"])):
@@ -183,11 +199,11 @@ def redact(documents: DataFrame) -> DataFrame:
                             parts += [text[at:s["start"]], f"<{s['kind']}>"]
                         at = max(at, s["end"])
                     texts[k] = "".join([*parts, text[at:]])
-            columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n != "_spans"}
+            columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n != found}
             yield pa.record_batch(columns | {"text": pa.array(texts, pa.string())})
 
     spans = bounded_broadcast(tables.written(spans, "redacted"))
-    return documents.withColumn("_row", tables.row_key()).join(spans, "_row", "left").select(*documents.columns, "_spans").mapInArrow(replaced, documents.schema)
+    return documents.withColumn(row, tables.row_key()).join(spans, row, "left").select(*documents.columns, found).mapInArrow(replaced, documents.schema)
 
 
 def _listed(spans: Column) -> Column:

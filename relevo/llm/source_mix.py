@@ -156,11 +156,17 @@ def _sized(documents: DataFrame) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents of the mix, with how many copies of each it holds in ``mix_copies``."""
-    chosen = choose_copies(_sized(documents)).select(F.col("members").alias("_members"), "whole", "cut")
-    extra = F.when(tables.uniform(3, F.col("doc_id").cast("long")) < F.col("cut"), 1).otherwise(0)
-    return (documents.join(F.broadcast(chosen), F.array("source") == F.col("_members"))
-            .withColumn("mix_copies", F.col("whole") + extra).where("mix_copies > 0").drop("_members", "whole", "cut"))
+    """The documents of the mix, with how many copies of each it holds in ``mix_copies``.
+
+    Documents without an id are drawn by their texts.
+    """
+    key, choice = tables.free_names(documents, "key", "choice")
+    keyed = documents.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    sized = _sized(keyed.select(F.col(key).alias("doc_id"), "source", "text"))
+    chosen = choose_copies(sized).select(F.struct("members", "whole", "cut").alias(choice))
+    extra = F.when(tables.uniform(3, F.col(key)) < F.col(choice)["cut"], 1).otherwise(0)
+    return (keyed.join(F.broadcast(chosen), F.array("source") == F.col(choice)["members"])
+            .withColumn("mix_copies", F.col(choice)["whole"] + extra).where("mix_copies > 0").drop(key, choice))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,12 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """Names for further columns that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    return [next(n for n in (name + "_" * k for k in range(len(taken) + 1)) if n not in taken) for name in names]
+
+
 def uniform(seed: int, *keys: Column) -> Column:
     """A number in [0, 1) that depends on the seed and the keys alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / F.lit(float(1 << 53))

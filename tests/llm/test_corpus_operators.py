@@ -74,6 +74,29 @@ def test_line_counts_match_a_plain_count(spark, documents, rows):
         assert r.base_failed == (len(words) < 50 or len(again) > 0.5 * len(words)) and r.kept == (not r.base_failed)
 
 
+def test_extra_columns_may_have_any_name(spark):
+    extra = ["whole", "cut", "key", "choice", "members", "row", "spans", "_spans", "_row", "n", "shared", "kept"]
+    docs = spark.createDataFrame([(1, "mail a@b.org now please", "s", *extra), (None, "c d", None, *extra)],
+                                 "doc_id long, text string, source string, " + ", ".join(f"{c} string" for c in extra))
+    assert personal_data.redact(docs).columns == docs.columns
+    assert {r.text for r in personal_data.redact(docs).collect()} == {"mail <email> now please", "c d"}
+    assert source_mix.mixed_documents(docs).columns == [*docs.columns, "mix_copies"]
+    assert source_mix.mixed_documents(docs).count() > 0
+    assert sorted(map(str, near_duplicates.without_duplicates(docs).collect())) == sorted(map(str, docs.collect()))
+
+
+def test_different_texts_with_one_id_stay(spark):
+    rng = random.Random(5)
+    one, two = prose(rng, 80), prose(rng, 80)
+    docs = spark.createDataFrame([(1, one), (1, two), (1, two), (2, one), (None, two), (1, None)], "doc_id long, text string")
+    assert sorted((r.text or "") for r in near_duplicates.without_duplicates(docs).collect()) == sorted(["", one, two])
+
+
+def test_long_identifiers_are_found():
+    text = "token = " + "a" * 300 + "7b"
+    assert list(personal_data.tokens(text)) == [(8, len(text))]
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     rng = np.random.default_rng(1)
     features, emit, move = rng.normal(size=(6, 3)), rng.normal(size=(3, 2)), rng.normal(size=(2, 2))
