@@ -20,12 +20,13 @@ def main(argv=None) -> None:
     parser.add_argument("mode", choices=MODES)
     parser.add_argument("--run-id", required=True)
     parser.add_argument("--catalog", required=True, help="catalog .json file or parquet table")
-    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--data", required=True, help="folder of the input tables, or of text folders z_<id>")
     parser.add_argument("--out", required=True, help="output root")
+    parser.add_argument("--stamp", default=None, help="time stamp of a new run's files, yyyyMMdd-HHmmss; now by default")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session("relevo-" + args.mode, args.master)
-    print(run(spark, args.mode, args.run_id, read_catalog(spark, args.catalog), args.data, args.out))
+    print(run(spark, args.mode, args.run_id, read_catalog(spark, args.catalog), args.data, args.out, args.stamp))
 
 
 if __name__ == "__main__":
