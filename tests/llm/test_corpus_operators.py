@@ -323,20 +323,49 @@ def test_aliases_share_decisions(spark):
 
 def test_attention_gradients():
     rng = np.random.default_rng(0)
-    pairs = np.log(rng.dirichlet(np.ones(9), 11))
-    model = attention.train(np.zeros((0, 32), int), np.zeros((0, 16), int), np.zeros((0, 16)), pairs)
-    names = ("query", "key", "value", "own", "distance", "out")
-    for name in names:
-        setattr(model, name, rng.normal(0, 0.3, getattr(model, name).shape))
-    model.pairs = pairs
-    inputs, target = rng.integers(0, 11, (4, 32)), rng.integers(0, 9, (4, 16))
-    for name, gradient in zip(names, model.gradients(inputs, target, np.ones((4, 16)))):
-        table, at = getattr(model, name), np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
-        table[at] += 1e-4
-        above = model.log_probability(inputs, target).mean()
-        table[at] -= 2e-4
-        assert gradient[at] == pytest.approx((above - model.log_probability(inputs, target).mean()) / 2e-4, rel=1e-2)
-        table[at] += 1e-4
+    model = attention.Attention(attention.Tree.of(np.array([5, 0, 9, 1, 1, 30, 2, 2, 4])))
+    model.weights = rng.normal(0, 0.3, model.weights.shape)
+    inputs, target, real = rng.integers(0, 10, (4, 32)), rng.integers(0, 9, (4, 16)), rng.random((4, 16)) < 0.8
+    rows, gradient = model.gradients(inputs, target, real)
+    assert len(set(rows)) == len(rows)
+    for part in (slice(0, 10), slice(10, 18), *[slice(k, k + 32) for k in range(18, 18 + 256, 32)], slice(18 + 256, None)):
+        here = np.flatnonzero(np.isin(rows, np.arange(len(model.weights))[part]))
+        k, column = np.unravel_index(np.abs(gradient[here]).argmax(), gradient[here].shape)
+        at = rows[here[k]], column
+        model.weights[at] += 1e-4
+        above = model.log_probability(inputs, target)[real].mean()
+        model.weights[at] -= 2e-4
+        assert gradient[here[k], column] == pytest.approx((above - model.log_probability(inputs, target)[real].mean()) / 2e-4, rel=1e-2)
+        model.weights[at] += 1e-4
+
+
+def test_attention_against_plain_loop():
+    """A short text, one subword at a time; the probabilities of all possible next subwords add up to 1."""
+    rng = np.random.default_rng(3)
+    size, counts = 7, np.array([4, 1, 0, 8, 2, 2, 5, 3])  # the last is the end of a text, after it comes the start
+    model = attention.Attention(attention.Tree.of(counts))
+    model.weights = rng.normal(0, 0.4, model.weights.shape)
+    text = [*rng.integers(0, size, 40).tolist(), size]
+    inputs, target, real, _ = attention.windows(np.array([3, size, *text]), np.array([2, 2 + len(text)]), size + 1)
+    found = model.log_probability(inputs, target)[real][2:]
+    query, key, value, own, up, down = model._matrices()
+    depth = attention.WIDTH // attention.HEADS
+    for n, wanted in enumerate(text):
+        first = n // attention.STRIDE * attention.STRIDE - attention.STRIDE - 1
+        seen = [model.vectors[text[k] if k >= 0 else size + 1] for k in range(first, n)]
+        low = seen[-1] @ own
+        for head in range(attention.HEADS):
+            part = slice(head * depth, (head + 1) * depth)
+            weights = [math.exp((seen[-1] @ query)[part] @ (x @ key)[part] + model.shared[-attention.HEADS + head, len(seen) - 1 - k])
+                       for k, x in enumerate(seen)]
+            low[part] += sum(w * (x @ value)[part] for w, x in zip(weights, seen)) / sum(weights)
+        top = low + np.maximum(low @ up, 0) @ down
+        chances = []
+        for leaf in range(size + 1):
+            nodes, sides, _, _ = model.tree.ways(np.array([leaf]))
+            chances.append(math.prod(1 / (1 + math.exp(-s * (top @ model.nodes[k] + model.tree.bias[k]))) for k, s in zip(nodes, sides)))
+        assert sum(chances) == pytest.approx(1)
+        assert found[n] == pytest.approx(math.log(chances[wanted]), rel=1e-4)
 
 
 def test_text_scores(documents, rows):
