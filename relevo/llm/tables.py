@@ -13,14 +13,15 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, **options: int) -> DataFrame:
     """``df`` written once as Parquet in the shared checkpoint folder and read back.
 
     Cuts the lineage, so that a lost executor costs only the tasks that run, and
-    lets several later steps read what one pass over the texts found.
+    lets several later steps read what one pass over the texts found.  ``options`` are
+    those of the Parquet writer.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
