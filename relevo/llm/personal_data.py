@@ -216,7 +216,11 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of personal data in every document."""
     found = extract(tables.read(spark, data_dir, "documents"))
     fixed = F.filter("spans", lambda s: s.rank < 4)
+    ranks = F.transform("spans", lambda s: s.rank)
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter(ranks, lambda r: r == rank)).cast("long")
+
     return found.select(
-        "doc_id", *[F.size(F.filter("spans", lambda s, k=k: s.rank == k)).cast("long").alias(f"n_{name}")
-                    for k, name in enumerate(KINDS[:4])],
+        "doc_id", *[count(k).alias(f"n_{name}") for k, name in enumerate(KINDS[:4])],
         F.sha2(_listed(fixed), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

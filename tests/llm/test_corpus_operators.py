@@ -215,6 +215,14 @@ def test_patterns_find_new_identifiers(spark):
     assert [(s.start, s.end, s.kind) for s in found[9]] == [(10, 20, "identifier")] and found[10] == []
 
 
+def test_each_kind_is_counted(spark, tmp_path):
+    """The addresses and numbers are made up for the test."""
+    texts = [(1, "card 4111111111111111, mail a@b.org and c@d.org"), (2, "10.1.2.3 or +49 30 1234567"), (3, None)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = personal_data.document_personal_data(spark, str(tmp_path)).drop("spans", "base_sha256").collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 0, 1, 0), (2, 0, 1, 0, 1), (3, 0, 0, 0, 0)]
+
+
 def test_redaction_keeps_rows_and_columns(documents, rows):
     found = personal_data.redact(documents)
     assert found.columns == documents.columns and found.count() == len(rows)
