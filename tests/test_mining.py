@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,22 @@ def test_small_support_cases(spark):
     assert got == {(("crash",), 3)}
 
 
+def test_long_baskets_take_little_disk(spark):
+    """Word sets of long texts are counted without writing a basket for each of them."""
+    words = [f"word{i:03}" for i in range(80)]
+    baskets = _baskets(spark, [words[:i] + words[i + 1:] for i in range(80)])
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def written():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = written()
+    found = IS.mine(baskets, 0.5, max_len=2)
+    assert written() - before < 1_000_000
+    assert {(len(r["items"]), r["freq"]) for r in found.collect()} == {(1, 79), (2, 78)}
+    assert found.count() == 80 + 80 * 79 // 2
+
+
 def test_matches_mllib_fpgrowth(spark, sf001):
     from pyspark.ml.fpm import FPGrowth
     baskets = Q.baskets(spark, sf001)
