@@ -1,4 +1,5 @@
 import math
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -123,3 +124,18 @@ def test_near_duplicates_do_not_chain(spark, sf0001):
 
     for members in groups.values():
         assert any(all(any(alike(lead, s) for s in sets) for sets in members) for leads in members for lead in leads)
+
+
+def test_near_duplicates_keep_nothing_of_unlike_posts_but_their_words(spark):
+    """Posts that share no bucket with another are not stored once for each of their buckets."""
+    from relevo.operators.near_duplicates import near_duplicate_groups
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def stored() -> int:
+        return sum(p.stat().st_size for p in root.rglob("part-*"))
+
+    posts = spark.range(3000).select(F.lit("c").alias("collection_id"), F.col("id").cast("string").alias("id"),
+                                     F.array(F.concat(F.lit("w"), "id")).alias("basket"))
+    before = stored()
+    assert near_duplicate_groups(posts).isEmpty()
+    assert stored() - before < 3000 * 100
