@@ -55,6 +55,22 @@ def test_long_baskets_take_little_disk(spark):
     assert found.count() == 80 + 80 * 79 // 2
 
 
+def test_rare_words_take_little_disk(spark):
+    """Baskets are kept as places in a dictionary of words, not word by word."""
+    word = F.md5((F.xxhash64("id", "place") % 5000).cast("string"))
+    baskets = (spark.range(2000, numPartitions=1).select("id", F.explode(F.sequence(F.lit(1), F.lit(30))).alias("place"))
+               .select("id", word.alias("word")).groupBy("id").agg(F.array_sort(F.collect_set("word")).alias("basket"))
+               .select(F.lit("c").alias("collection_id"), "basket").coalesce(1))
+    folder = Path(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def written():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = written()
+    assert IS.mine(baskets, 0.5).count() == 0
+    assert written() - before < 800_000
+
+
 def test_matches_mllib_fpgrowth(spark, sf001):
     from pyspark.ml.fpm import FPGrowth
     baskets = Q.baskets(spark, sf001)
