@@ -91,6 +91,19 @@ def test_models_match_a_plain_pipeline(spark, sf001):
     assert both.count() > 0 and both.where("d > 1e-6").isEmpty()
 
 
+def test_wide_models_are_as_long_as_the_vocabulary(spark):
+    """The regression leaves out unused hash places and is the one that all places give."""
+    from relevo.operators import relevance as RV
+    rows = [("c", f"c-{i}", ["post", f"w{i % 7}", "topic" if i % 2 else "other"], float(i % 2)) for i in range(40)]
+    df = spark.createDataFrame(rows, "collection_id string, id string, words array<string>, label double")
+    model = RV.fit_single(df, reg=0.01).pipelines["c"].stages[-1]
+    plain = RV.relevance_pipeline(RV.DEFAULT_WIDTH, 0.01).fit(df).stages[-1]
+    assert model.numFeatures == 9
+    assert model.intercept == pytest.approx(plain.intercept)
+    assert sorted(model.coefficients.toArray())[-1] == pytest.approx(sorted(plain.coefficients.toArray())[-1])
+    assert model.coefficients.numNonzeros() == plain.coefficients.numNonzeros()
+
+
 def test_held_out_auc_beats_chance_on_planted_topic(spark):
     """A planted topic word separates the classes; held-out AUC must be high."""
     import random
