@@ -67,3 +67,17 @@ def test_equal_posts_have_equal_views(spark):
         text = next(p[2] for p in posts if p[1] == r.id)
         assert by_text.setdefault(text, tuple(r)[2:]) == tuple(r)[2:]
         assert r.prediction == ("plane" in text)
+
+
+def test_views_keep_scores_instead_of_models(spark):
+    """Scores are read back, so that no plan holds the wide models of all collections; a view may be empty."""
+    # made-up posts without any entity
+    posts = [(c, str(i), f"{'crash plane' if i % 2 else 'game won'} w{i % 3}") for c in ("7", "8") for i in range(20)]
+    rows = build_posts(spark.createDataFrame(posts, "collection_id string, id string, raw_text string"))
+    training = rows.withColumn("label", F.col("raw_text").contains("plane").cast("double"))
+    scored = views.score_together(training, rows, 0.01)
+    assert "UDF" not in scored._jdf.queryExecution().toString()
+    got = scored.collect()
+    assert len(got) == 40
+    assert {round(r.entity_probability, 9) for r in got} == {0.5}
+    assert all(r.word_probability > 0.5 or int(r.id) % 2 == 0 for r in got)
