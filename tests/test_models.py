@@ -104,6 +104,14 @@ def test_wide_models_are_as_long_as_the_vocabulary(spark):
     assert model.coefficients.numNonzeros() == plain.coefficients.numNonzeros()
 
 
+def test_representatives_need_no_tuning(spark, sf0001, monkeypatch):
+    """The trainable collections are known from their labels, without tuned models."""
+    monkeypatch.setattr(Q, "relevance_models", None)
+    monkeypatch.setattr("relevo.operators.clusters.representatives", lambda posts, k: posts)
+    found = {r[0] for r in Q.representative_posts(spark, sf0001).select("collection_id").distinct().collect()}
+    assert found and found == {r[0] for r in Q.trainable_training(spark, sf0001).select("collection_id").distinct().collect()}
+
+
 def test_held_out_auc_beats_chance_on_planted_topic(spark):
     """A planted topic word separates the classes; held-out AUC must be high."""
     import random
