@@ -392,6 +392,20 @@ def test_text_scores(documents, rows):
         assert r.score < 0 and math.isfinite(r.score)
 
 
+def test_all_training_windows_are_learned_from():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], language_model.VOCABULARY), "rb") as file:
+        vocabulary = file.read()
+    texts = pa.record_batch({"doc_id": pa.array([1, 2, 3]), "text": pa.array(["a b c d " * 5000, "e f " * 3000, "g h " * 2000]),
+                             "learn": pa.array([True, False, True])})
+    blocks = list(language_model._blocks(vocabulary)([texts]))
+    size = len(language_model._encoding(vocabulary)[1])
+    model = attention.Attention(attention.Tree.of(np.ones(size + 1)))
+    moved, = language_model._learned(model, np.full_like(model.weights, 1e-7), size)(blocks)
+    # the matrices that all windows share are moved once for each batch of windows
+    windows = -(-20001 // attention.STRIDE) + -(-4001 // attention.STRIDE)
+    assert moved["moves"][-1].as_py() == -(-windows // attention.BATCH)
+
+
 def test_text_hashes_do_not_depend_on_place():
     (_, _, data, offsets), = arrays.blocks(pa.array(["ab cd", "cd", None]))
     starts, ends, ranges = arrays.word_bounds(data, offsets)
