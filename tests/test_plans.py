@@ -25,6 +25,11 @@ def test_catalog_join_is_broadcast(spark, sf001):
     assert "SortMergeJoin" not in plan
 
 
+def test_training_sets_read_the_lines_twice(spark, sf001):
+    """Once for the share of positives of each collection, once for the rows of both classes."""
+    assert _plan(labels.training_set(spark, sf001)).count("FileScan parquet [path") == 2
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     plan = _plan(terms.top_terms(spark, sf001))
     assert plan.count("WindowGroupLimit") >= 2
